@@ -154,8 +154,10 @@ def version_states(
     day: the events of a key (at most one per day) are gathered once and the
     versions are derived with array functions.
 
-    Returns (version, feed_day, key, rec, stored, seen, has_new, prev) where
-    version 0 is the stored catalog on ``base_day``.
+    Returns (version, feed_day, key, rec, seen, has_new, prev) where version
+    0 is the stored catalog on ``base_day``, ``seen``/``has_new`` say whether
+    the key had rows / an accepted row on that day and ``prev`` is the
+    record of the version before.
     """
     events = day_new.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct(F.col("feed_day"), F.col("new")))).alias("events")
