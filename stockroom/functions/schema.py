@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # The 19 columns a product feed must carry, in feed order.
 FEED_COLUMNS = [
     "productCode",
@@ -109,7 +107,6 @@ CATALOG_FIELDS = [
 
 CATALOG_COLUMNS = [name for name, _ in CATALOG_FIELDS]
 CATALOG_DDL = ", ".join(f"`{name}` {dtype}" for name, dtype in CATALOG_FIELDS)
-CATALOG_SCHEMA: T.StructType = T.StructType.fromDDL(CATALOG_DDL)
 ARRAY_FIELDS = [name for name, dtype in CATALOG_FIELDS if dtype.startswith("array<")]
 
 # Fields a stored record must always carry.

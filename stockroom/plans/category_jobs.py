@@ -93,3 +93,42 @@ def unknown_breadcrumbs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     known = data.paths.where(F.col("path").isNotNull()).select("path")
     crumbs = data.stored.select(F.explode(F.array_distinct("categories")).alias("path"))
     return crumbs.join(known, "path", "left_anti").groupBy("path").agg(F.count(F.lit(1)).alias("products"))
+
+
+# DuckDB statements stating the same results over the raw tables, used to
+# check the jobs above. They walk the tree one parent at a time with a
+# recursive query, independently of the pointer doubling of the jobs.
+DEDUPED_TREE_SQL = """
+SELECT code, name, super_category FROM (
+  SELECT coalesce(code, '') AS code, coalesce(name, '') AS name,
+         coalesce(super_category, '') AS super_category,
+         row_number() OVER (PARTITION BY coalesce(code, '')
+                            ORDER BY coalesce(name, ''), coalesce(super_category, '')) AS rn
+  FROM category_nodes) WHERE rn = 1
+"""
+
+CATEGORY_PATHS_SQL = f"""
+WITH RECURSIVE tree AS ({DEDUPED_TREE_SQL}),
+walk AS (
+  SELECT code, super_category AS cur,
+         CASE WHEN name <> '' THEN [name] ELSE []::VARCHAR[] END AS names,
+         [code] AS visited,
+         CASE WHEN super_category = '1' THEN 'done' WHEN super_category = code THEN 'cycle' ELSE 'go' END AS status
+  FROM tree
+  UNION ALL
+  SELECT w.code, t.super_category,
+         CASE WHEN t.code IS NULL THEN w.names
+              WHEN t.name <> '' THEN list_prepend(t.name, w.names) ELSE w.names END,
+         list_append(w.visited, coalesce(t.code, w.cur)),
+         CASE WHEN t.code IS NULL THEN 'missing'
+              WHEN t.super_category = '1' THEN 'done'
+              WHEN list_contains(w.visited, t.super_category) OR t.super_category = t.code THEN 'cycle'
+              ELSE 'go' END
+  FROM walk w LEFT JOIN tree t ON t.code = w.cur
+  WHERE w.status = 'go'
+)
+SELECT code,
+       CASE WHEN status = 'done' THEN array_to_string(names, ' > ') END AS path,
+       CASE WHEN status = 'done' THEN len(visited)::INTEGER END AS levels
+FROM walk WHERE status <> 'go'
+"""

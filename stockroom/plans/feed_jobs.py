@@ -140,3 +140,52 @@ def scan_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return CatalogData(spark, data_dir).stored
+
+
+# DuckDB statements stating the same results over the raw tables, used to
+# check the jobs above. Integer and decimal text is matched by pattern before
+# casting, since DuckDB rounds '7.6' to 8 when casting to an integer.
+KEY_SQL = (
+    "CASE WHEN regexp_full_match(trim(coalesce({c}, ''), ' '), '[+-]?[0-9]+') "
+    "THEN try_cast(trim(coalesce({c}, ''), ' ') AS BIGINT) END"
+)
+BAD_DECIMAL_SQL = "(coalesce({c}, '') <> '' AND NOT regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))"
+
+MERGE_KEY_SQL = f"""
+SELECT feed_day, productCode, {KEY_SQL.format(c="productCode")} AS key FROM product_rows
+"""
+
+MALFORMED_SIZES_SQL = """
+SELECT feed_day, productCode, sizes FROM product_rows
+WHERE coalesce(sizes, '') <> '' AND NOT contains(sizes, 'One Size')
+  AND len(list_filter(string_split(sizes, ','), lambda p: NOT contains(p, ':'))) > 0
+"""
+
+
+def rejected_rows_sql(paths_sql: str) -> str:
+    """DuckDB statement of rejected_products over the raw tables."""
+    key = KEY_SQL.format(c="productCode")
+    qty = KEY_SQL.format(c="inventory")
+    bad_price = BAD_DECIMAL_SQL.format(c="salePrice") + " OR " + BAD_DECIMAL_SQL.format(c="listPrice")
+    return f"""
+WITH paths AS (SELECT * FROM ({paths_sql})),
+r AS (
+  SELECT *, row_number() OVER () AS rid,
+         CASE WHEN coalesce(category, '') = '' THEN coalesce(categoryGallery, '') ELSE category END AS cell
+  FROM product_rows),
+codes AS (SELECT rid, unnest(string_split(cell, ',')) AS code FROM r),
+bad_cat AS (
+  SELECT DISTINCT rid FROM codes c LEFT JOIN paths p ON p.code = c.code
+  WHERE p.path IS NULL OR c.code = '' OR contains(c.code, ' ')),
+flags AS (
+  SELECT r.feed_day, r.productCode, r.source_file,
+         ({key}) IS NULL AS bad_id,
+         b.rid IS NOT NULL AS bad_category,
+         ({qty}) IS NULL AS bad_inventory,
+         ({bad_price}) AS bad_price
+  FROM r LEFT JOIN bad_cat b ON b.rid = r.rid)
+SELECT feed_day, productCode, source_file, 'bad_id' AS reason FROM flags WHERE bad_id
+UNION ALL SELECT feed_day, productCode, source_file, 'bad_category' FROM flags WHERE bad_category
+UNION ALL SELECT feed_day, productCode, source_file, 'bad_inventory' FROM flags WHERE bad_inventory
+UNION ALL SELECT feed_day, productCode, source_file, 'bad_price' FROM flags WHERE bad_price
+"""

@@ -27,6 +27,7 @@ from stockroom.operators.merge import (
     stored_passthrough,
 )
 from stockroom.plans.context import DEFAULT_DAY, CatalogData, as_date
+from stockroom.plans.feed_jobs import BAD_DECIMAL_SQL, KEY_SQL
 from stockroom.sources.catalog_store import CatalogStore, Version
 from stockroom.sources.feeds import empty_catalog
 from stockroom.sources.workspace import run_folder
@@ -273,3 +274,85 @@ def write_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create()
     version = store.write(data.stored, {"source": "catalog_snapshot"})
     return store.read(version)
+
+
+# DuckDB statements stating the same results over the raw tables, used to
+# check the jobs above.
+def accepted_rows_sql(paths_sql: str) -> str:
+    """Feed rows with their key, the ones rejected_products does not list."""
+    key = KEY_SQL.format(c="productCode")
+    qty = KEY_SQL.format(c="inventory")
+    bad_price = BAD_DECIMAL_SQL.format(c="salePrice") + " OR " + BAD_DECIMAL_SQL.format(c="listPrice")
+    return f"""
+WITH paths AS (SELECT * FROM ({paths_sql})),
+r AS (
+  SELECT *, row_number() OVER () AS rid, {key} AS key,
+         CASE WHEN coalesce(category, '') = '' THEN coalesce(categoryGallery, '') ELSE category END AS cell
+  FROM product_rows),
+codes AS (SELECT rid, unnest(string_split(cell, ',')) AS code FROM r),
+bad_cat AS (
+  SELECT DISTINCT rid FROM codes c LEFT JOIN paths p ON p.code = c.code
+  WHERE p.path IS NULL OR c.code = '' OR contains(c.code, ' '))
+SELECT r.* FROM r LEFT JOIN bad_cat b ON b.rid = r.rid
+WHERE r.key IS NOT NULL AND b.rid IS NULL AND ({qty}) IS NOT NULL AND NOT ({bad_price})
+"""
+
+
+DEDUPE_ORDER_SQL = ", ".join(
+    f"coalesce({c}, '')"
+    for c in [
+        "summary", "description", "category", "categoryGallery", "salePrice", "listPrice", "inventory",
+        "product_global_url", "main_sq_gy_800X800", "sizes", "prod_categ", "sap_silhouette", "sap_upper",
+        "sap_heelType", "sap_toeShape", "silhouette", "materialUpper", "materialMain", "productCode",
+    ]
+)
+
+
+def dedupe_products_sql(paths_sql: str) -> str:
+    return f"""
+WITH a AS ({accepted_rows_sql(paths_sql)}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed_day, key ORDER BY {DEDUPE_ORDER_SQL}) AS rn,
+         count(*) OVER (PARTITION BY feed_day, key) AS n
+  FROM a),
+spell AS (SELECT feed_day, key, count(DISTINCT productCode) AS spellings FROM a GROUP BY 1, 2)
+SELECT r.feed_day, r.key, coalesce(r.productCode, '') AS productCode, coalesce(r.summary, '') AS summary,
+       coalesce(r.salePrice, '') AS salePrice, coalesce(r.inventory, '') AS inventory,
+       r.n AS rows, s.spellings
+FROM ranked r JOIN spell s USING (feed_day, key) WHERE r.rn = 1
+"""
+
+
+STORED_KEY_SQL = (
+    "CASE WHEN regexp_full_match(trim(id, ' '), '[+-]?[0-9]+') THEN try_cast(trim(id, ' ') AS BIGINT) END"
+)
+
+DEDUPE_STORED_SQL = f"""
+WITH s AS (SELECT *, {STORED_KEY_SQL} AS key FROM catalog_snapshot),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY key
+      ORDER BY title NULLS FIRST, description NULLS FIRST, priceInfo.price NULLS FIRST,
+               priceInfo.originalPrice NULLS FIRST, availableQuantity NULLS FIRST,
+               availability NULLS FIRST, categories NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY key) AS copies
+  FROM s WHERE key IS NOT NULL)
+SELECT key, id, title, priceInfo.price AS price, availableQuantity, copies FROM ranked WHERE rn = 1
+"""
+
+
+def align_snapshots_sql(paths_sql: str, day: str = "2026-03-01") -> str:
+    return f"""
+WITH a AS ({accepted_rows_sql(paths_sql)}),
+stored AS (SELECT DISTINCT {STORED_KEY_SQL} AS key FROM catalog_snapshot),
+stored_keys AS (SELECT key FROM stored WHERE key IS NOT NULL),
+new_keys AS (SELECT DISTINCT key FROM a WHERE feed_day = DATE '{day}'),
+seen AS (SELECT DISTINCT {KEY_SQL.format(c="productCode")} AS key FROM product_rows WHERE feed_day = DATE '{day}'),
+u AS (SELECT key FROM stored_keys UNION SELECT key FROM new_keys)
+SELECT u.key,
+       u.key IN (SELECT key FROM stored_keys) AS in_stored,
+       u.key IN (SELECT key FROM new_keys) AS in_new,
+       u.key IN (SELECT key FROM stored_keys) AND u.key NOT IN (SELECT key FROM new_keys)
+         AND u.key IN (SELECT key FROM seen WHERE key IS NOT NULL) AS seen_only
+FROM u
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.schema import (
     ARRAY_FIELDS,
+    CATALOG_DDL,
     CATALOG_FIELDS,
     CATEGORY_COLUMNS,
     FEED_COLUMNS,
@@ -115,6 +116,4 @@ def scan_catalog(df: DataFrame) -> DataFrame:
 
 def empty_catalog(spark: SparkSession) -> DataFrame:
     """The previous catalog of a first load."""
-    from stockroom.functions.schema import CATALOG_SCHEMA
-
-    return spark.createDataFrame([], CATALOG_SCHEMA)
+    return spark.createDataFrame([], CATALOG_DDL)
