@@ -11,15 +11,16 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_trimmed(values: pd.Series) -> pd.Series:
     """Leading and trailing white space removed, then full case folding."""
     return values.map(lambda v: None if v is None else v.strip().casefold())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_spacing(values: pd.Series) -> pd.Series:
     """White space runs made one space, ends trimmed, then full case folding."""
     return values.map(lambda v: None if v is None else " ".join(v.split()).casefold())
