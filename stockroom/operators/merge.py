@@ -26,13 +26,16 @@ IN_STOCK, OUT_OF_STOCK = "IN_STOCK", "OUT_OF_STOCK"
 
 
 def selection_struct(config: MappingConfig = DEFAULT_CONFIG) -> Column:
-    """What the smallest-row rule compares, followed by what the record needs."""
-    null_columns = F.array_compact(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in config.profiled_columns])
-    )
+    """What the smallest-row rule compares, followed by what the record needs.
+
+    Rows equal in every compared text (null read as '') are told apart by
+    which configured columns are missing: a row with a filled column wins
+    over one where it is null, in column order.
+    """
+    nulls = F.struct(*[F.col(c).isNull().alias(c) for c in config.profiled_columns])
     return F.struct(
         *[cell(c).alias(c) for c in DEDUPE_ORDER],
-        null_columns.alias("null_columns"),
+        nulls.alias("nulls"),
         F.col("categories"),
     )
 

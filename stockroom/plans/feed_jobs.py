@@ -189,3 +189,111 @@ UNION ALL SELECT feed_day, productCode, source_file, 'bad_category' FROM flags W
 UNION ALL SELECT feed_day, productCode, source_file, 'bad_inventory' FROM flags WHERE bad_inventory
 UNION ALL SELECT feed_day, productCode, source_file, 'bad_price' FROM flags WHERE bad_price
 """
+
+# Field rules in DuckDB, over a row of product_rows.
+def _c(name: str) -> str:
+    return f"coalesce({name}, '')"
+
+
+QTY_SQL = KEY_SQL.format(c="inventory")
+DECIMAL_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN try_cast({c} AS DOUBLE) END"
+PRICE_INFO_SQL = (
+    "{'currencyCode': 'USD', 'price': " + DECIMAL_SQL.format(c=_c("salePrice"))
+    + ", 'originalPrice': " + DECIMAL_SQL.format(c=_c("listPrice"))
+    + ", 'cost': NULL::DOUBLE, 'priceEffectiveTime': NULL::VARCHAR, 'priceExpireTime': NULL::VARCHAR}"
+)
+AVAILABILITY_SQL = f"CASE WHEN ({QTY_SQL}) > 0 THEN 'IN_STOCK' WHEN ({QTY_SQL}) <= 0 THEN 'OUT_OF_STOCK' END"
+IMAGES_SQL = "[{'uri': " + _c("main_sq_gy_800X800") + ", 'height': 800::BIGINT, 'width': 800::BIGINT}]"
+_ATTRIBUTE_FLAGS = [
+    ("sap_silhouette", "false", "true"),
+    ("sap_upper", "true", "true"),
+    ("sap_heelType", "false", "false"),
+    ("sap_toeShape", "false", "false"),
+    ("silhouette", "false", "false"),
+    ("materialUpper", "false", "false"),
+    ("materialMain", "false", "false"),
+]
+ATTRIBUTES_SQL = (
+    "list_filter(["
+    + ", ".join(
+        f"{{'key': '{k}', 'value': {{'text': [{_c(k)}], 'numbers': []::DOUBLE[], "
+        f"'searchable': {s}, 'indexable': {i}}}}}"
+        for k, s, i in _ATTRIBUTE_FLAGS
+    )
+    + "], lambda a: a.value.text[1] <> '')"
+)
+TAGS_SQL = f"CASE WHEN {_c('prod_categ')} <> '' THEN [{_c('prod_categ')}] ELSE []::VARCHAR[] END"
+MATERIALS_SQL = f"CASE WHEN {_c('materialMain')} <> '' THEN [{_c('materialMain')}] ELSE []::VARCHAR[] END"
+SIZE_MALFORMED_SQL = (
+    f"({_c('sizes')} <> '' AND NOT contains({_c('sizes')}, 'One Size') "
+    f"AND len(list_filter(string_split({_c('sizes')}, ','), lambda p: NOT contains(p, ':'))) > 0)"
+)
+SIZES_SQL = (
+    f"CASE WHEN {_c('sizes')} = '' OR contains({_c('sizes')}, 'One Size') OR {SIZE_MALFORMED_SQL} "
+    f"THEN []::VARCHAR[] ELSE list_transform(string_split({_c('sizes')}, ','), lambda p: string_split(p, ':')[2]) END"
+)
+CELL_SQL = f"CASE WHEN {_c('category')} = '' THEN {_c('categoryGallery')} ELSE category END"
+ID_SQL = f"CAST({KEY_SQL.format(c='productCode')} AS VARCHAR)"
+
+PRODUCT_IDENTITY_SQL = f"""
+SELECT feed_day, productCode, {ID_SQL} AS id, 'PRIMARY' AS type, {ID_SQL} AS primaryProductId,
+       {_c('summary')} AS title, {_c('description')} AS description, {_c('product_global_url')} AS uri
+FROM product_rows
+"""
+PRICE_INFO_ROWS_SQL = f"""
+SELECT feed_day, productCode, {PRICE_INFO_SQL} AS priceInfo,
+       {BAD_DECIMAL_SQL.format(c="salePrice")} OR {BAD_DECIMAL_SQL.format(c="listPrice")} AS bad_price
+FROM product_rows
+"""
+AVAILABILITY_ROWS_SQL = f"""
+SELECT feed_day, productCode, {AVAILABILITY_SQL} AS availability, {QTY_SQL} AS availableQuantity,
+       ({QTY_SQL}) IS NULL AS bad_inventory
+FROM product_rows
+"""
+IMAGES_ROWS_SQL = f"SELECT feed_day, productCode, {IMAGES_SQL} AS images FROM product_rows"
+ATTRIBUTES_ROWS_SQL = f"SELECT feed_day, productCode, {ATTRIBUTES_SQL} AS attributes FROM product_rows"
+TAGS_ROWS_SQL = f"SELECT feed_day, productCode, {TAGS_SQL} AS tags FROM product_rows"
+MATERIALS_ROWS_SQL = f"SELECT feed_day, productCode, {MATERIALS_SQL} AS materials FROM product_rows"
+SIZES_ROWS_SQL = f"SELECT feed_day, productCode, {SIZES_SQL} AS sizes, {SIZE_MALFORMED_SQL} AS malformed FROM product_rows"
+CATEGORY_CODES_SQL = f"SELECT feed_day, productCode, string_split({CELL_SQL}, ',') AS codes FROM product_rows"
+
+
+def categorized_rows_sql(paths_sql: str) -> str:
+    """product_rows with a row id, its key and its breadcrumbs (null when unresolvable)."""
+    return f"""
+WITH paths AS (SELECT * FROM ({paths_sql})),
+r AS (SELECT *, row_number() OVER () AS rid, {CELL_SQL} AS cell FROM product_rows),
+codes AS (SELECT rid, unnest(string_split(cell, ',')) AS code,
+                 generate_subscripts(string_split(cell, ','), 1) AS pos FROM r),
+resolved AS (
+  SELECT c.rid,
+         CASE WHEN bool_and(p.path IS NOT NULL AND c.code <> '' AND NOT contains(c.code, ' '))
+              THEN list(p.path ORDER BY c.pos) END AS categories
+  FROM codes c LEFT JOIN paths p ON p.code = c.code GROUP BY c.rid)
+SELECT r.*, s.categories FROM r JOIN resolved s USING (rid)
+"""
+
+
+def product_categories_sql(paths_sql: str) -> str:
+    return f"SELECT feed_day, productCode, categories FROM ({categorized_rows_sql(paths_sql)})"
+
+
+def records_sql(paths_sql: str) -> str:
+    """(feed_day, key, record fields) of the accepted row chosen per day and key."""
+    from stockroom.plans.refresh_jobs import DEDUPE_ORDER_SQL
+
+    bad_price = BAD_DECIMAL_SQL.format(c="salePrice") + " OR " + BAD_DECIMAL_SQL.format(c="listPrice")
+    return f"""
+WITH c AS ({categorized_rows_sql(paths_sql)}),
+a AS (SELECT *, {KEY_SQL.format(c="productCode")} AS key FROM c
+      WHERE categories IS NOT NULL AND ({QTY_SQL}) IS NOT NULL AND NOT ({bad_price})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY feed_day, key ORDER BY {DEDUPE_ORDER_SQL}) AS rn
+           FROM a WHERE key IS NOT NULL)
+SELECT feed_day, key, {ID_SQL} AS id, {_c('summary')} AS title, {_c('description')} AS description,
+       categories, {ATTRIBUTES_SQL} AS attributes, {TAGS_SQL} AS tags, {PRICE_INFO_SQL} AS priceInfo,
+       {AVAILABILITY_SQL} AS availability, {QTY_SQL} AS availableQuantity, {_c('product_global_url')} AS uri,
+       {IMAGES_SQL} AS images, {SIZES_SQL} AS sizes, {MATERIALS_SQL} AS materials,
+       sap_heelType, sap_toeShape, silhouette,
+       {", ".join(_c(x) + " AS c_" + x for x in ["prod_categ", "sap_silhouette", "sap_upper", "sap_heelType", "sap_toeShape", "silhouette", "materialUpper", "materialMain"])}
+FROM ranked WHERE rn = 1
+"""

@@ -305,6 +305,12 @@ DEDUPE_ORDER_SQL = ", ".join(
         "product_global_url", "main_sq_gy_800X800", "sizes", "prod_categ", "sap_silhouette", "sap_upper",
         "sap_heelType", "sap_toeShape", "silhouette", "materialUpper", "materialMain", "productCode",
     ]
+) + ", " + ", ".join(
+    f"{c} IS NULL"
+    for c in [
+        "prod_categ", "sap_silhouette", "sap_upper", "sap_heelType", "sap_toeShape", "silhouette",
+        "materialUpper", "materialMain",
+    ]
 )
 
 

@@ -176,7 +176,7 @@ def attribute_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = [_count("n")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.when(F.col(c) != "", 1)).alias(f"f{i}"))
-        aggs.append(F.count(F.when(F.array_contains("null_columns", c), 1)).alias(f"m{i}"))
+        aggs.append(F.count(F.when(F.col(f"nulls.{c}"), 1)).alias(f"m{i}"))
     per_day = chosen.groupBy("feed_day").agg(*aggs)
     stacked = F.array(
         *[
@@ -492,3 +492,198 @@ def flatten_catalog_job(spark: SparkSession, data_dir: str, day: str | dt.date =
         F.size("materials").cast("int").alias("materials"),
         F.get(F.col("images"), 0)["uri"].alias("image_uri"),
     )
+
+
+# DuckDB statements of the reports over the raw tables, used to check the jobs
+# above. ``records`` is the chosen accepted row per (feed_day, key) with its
+# record fields; see feed_jobs.records_sql.
+def _records(paths_sql: str) -> str:
+    from stockroom.plans.feed_jobs import records_sql
+
+    return f"WITH records AS ({records_sql(paths_sql)})"
+
+
+DEPARTMENT_SQL = "CASE WHEN len(categories) > 0 THEN split_part(categories[1], ' > ', 1) END"
+
+
+def tag_counts_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, tag, count(*) AS products
+FROM (SELECT DISTINCT feed_day, key, unnest(tags) AS tag FROM records) GROUP BY 1, 2"""
+
+
+def material_counts_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, material, count(*) AS products
+FROM (SELECT DISTINCT feed_day, key, unnest(materials) AS material FROM records) GROUP BY 1, 2"""
+
+
+def size_label_counts_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, label, count(*) AS products
+FROM (SELECT DISTINCT feed_day, key, unnest(sizes) AS label FROM records WHERE availability = 'IN_STOCK')
+GROUP BY 1, 2"""
+
+
+def attribute_facets_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)},
+e AS (SELECT feed_day, key, unnest(attributes) AS a FROM records),
+v AS (SELECT DISTINCT feed_day, key, a.key AS attr_key, unnest(a.value.text) AS value,
+             a.value.searchable AS searchable, a.value.indexable AS indexable FROM e)
+SELECT feed_day, attr_key, value, count(*) AS products, bool_or(searchable) AS searchable,
+       bool_or(indexable) AS indexable
+FROM v GROUP BY 1, 2, 3"""
+
+
+def department_prices_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, {DEPARTMENT_SQL} AS department, count(*) AS products, count(priceInfo.price) AS priced,
+       min(priceInfo.price) AS min_price, avg(priceInfo.price) AS avg_price, max(priceInfo.price) AS max_price
+FROM records GROUP BY 1, 2"""
+
+
+def discount_report_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, key, priceInfo.price AS price, priceInfo.originalPrice AS original_price,
+       100 * (1 - priceInfo.price / priceInfo.originalPrice) AS discount_pct
+FROM records
+WHERE priceInfo.price IS NOT NULL AND priceInfo.originalPrice IS NOT NULL
+  AND priceInfo.originalPrice > 0 AND priceInfo.price < priceInfo.originalPrice"""
+
+
+def missing_images_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, key, title FROM records WHERE trim(images[1].uri) = '' OR regexp_full_match(images[1].uri, '\\s*')"""
+
+
+def price_relation_issues_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)},
+p AS (SELECT feed_day, key, priceInfo.price AS p, priceInfo.originalPrice AS o FROM records)
+SELECT feed_day, key, 'missing_price' AS issue FROM p WHERE p IS NULL
+UNION ALL SELECT feed_day, key, 'missing_list_price' FROM p WHERE o IS NULL
+UNION ALL SELECT feed_day, key, 'negative' FROM p WHERE p < 0 OR o < 0
+UNION ALL SELECT feed_day, key, 'sale_above_list' FROM p WHERE p > o"""
+
+
+def attribute_coverage_sql(paths_sql: str) -> str:
+    cols = ["prod_categ", "sap_silhouette", "sap_upper", "sap_heelType", "sap_toeShape", "silhouette",
+            "materialUpper", "materialMain"]
+    parts = " UNION ALL ".join(
+        f"SELECT feed_day, '{c}' AS column_name, count(*) FILTER (WHERE c_{c} <> '') AS filled, "
+        + (f"count(*) FILTER (WHERE {c} IS NULL)" if c in ("sap_heelType", "sap_toeShape", "silhouette") else "0")
+        + f" AS missing, count(*) FILTER (WHERE c_{c} <> '') / count(*) AS share FROM records GROUP BY 1"
+        for c in cols
+    )
+    return f"{_records(paths_sql)} {parts}"
+
+
+def breadcrumb_counts_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, path, count(*) AS products
+FROM (SELECT DISTINCT feed_day, key, unnest(categories) AS path FROM records) GROUP BY 1, 2"""
+
+
+TOP_CODES_SQL = """
+SELECT row_number() OVER (ORDER BY n DESC, productCode)::INTEGER AS rank, productCode, n AS rows,
+       n / (SELECT count(*) FROM product_rows) AS share
+FROM (SELECT productCode, count(*) AS n FROM product_rows GROUP BY 1)
+ORDER BY n DESC, productCode LIMIT 10
+"""
+
+PRESENCE_SQL = """
+SELECT DISTINCT {key} AS key, feed_day FROM product_rows WHERE {key} IS NOT NULL
+"""
+
+
+def _presence_sql() -> str:
+    from stockroom.plans.feed_jobs import KEY_SQL
+
+    return PRESENCE_SQL.format(key=KEY_SQL.format(c="productCode"))
+
+
+PRODUCT_LIFECYCLE_SQL = f"""
+WITH p AS ({_presence_sql()})
+SELECT key, min(feed_day) AS first_day, max(feed_day) AS last_day, count(*)::INTEGER AS days_present,
+       (date_diff('day', min(feed_day), max(feed_day)) + 1 - count(*))::INTEGER AS gaps
+FROM p GROUP BY key
+"""
+
+FLAPPING_PRODUCTS_SQL = f"""
+WITH p AS ({_presence_sql()})
+SELECT (a.feed_day + 1)::DATE AS feed_day, a.key FROM p a
+JOIN p b ON b.key = a.key AND b.feed_day = a.feed_day + 2
+WHERE NOT EXISTS (SELECT 1 FROM p c WHERE c.key = a.key AND c.feed_day = a.feed_day + 1)
+"""
+
+FILE_ARRIVALS_SQL = """
+SELECT source_file, feed_day, count(*) AS rows, min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       (epoch_us(min(received_at)) - epoch_us(feed_day::TIMESTAMP)) / 3600000000.0 AS hours_after_day
+FROM product_rows GROUP BY 1, 2
+"""
+
+LATE_ROWS_SQL = """
+SELECT feed_day, productCode, source_file, received_at,
+       (epoch_us(received_at) - epoch_us((feed_day + 1)::TIMESTAMP)) / 3600000000.0 AS hours_late
+FROM product_rows WHERE epoch_us(received_at) >= epoch_us((feed_day + 1)::TIMESTAMP)
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT feed_day, productCode, source_file, received_at, count(*) AS copies
+FROM product_rows GROUP BY ALL HAVING count(*) > 1
+"""
+
+OLD_LAYOUT_FILES_SQL = """
+SELECT source_file, feed_day, count(*) AS rows,
+       list_filter(['sap_heelType', 'sap_toeShape', 'silhouette'],
+                   lambda c: (c = 'sap_heelType' AND bool_or(sap_heelType IS NULL))
+                          OR (c = 'sap_toeShape' AND bool_or(sap_toeShape IS NULL))
+                          OR (c = 'silhouette' AND bool_or(silhouette IS NULL))) AS missing
+FROM product_rows WHERE sap_heelType IS NULL OR sap_toeShape IS NULL OR silhouette IS NULL
+GROUP BY 1, 2
+"""
+
+
+def _key_collisions_sql() -> str:
+    from stockroom.plans.feed_jobs import KEY_SQL
+
+    key = KEY_SQL.format(c="productCode")
+    return f"""
+SELECT feed_day, {key} AS key, list_sort(list(DISTINCT productCode)) AS spellings, count(*) AS rows
+FROM product_rows WHERE {key} IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT productCode) >= 2
+"""
+
+
+KEY_COLLISIONS_SQL = _key_collisions_sql()
+
+CATALOG_DUPLICATE_IDS_SQL = """
+WITH s AS (SELECT id, CASE WHEN regexp_full_match(trim(id, ' '), '[+-]?[0-9]+')
+                           THEN try_cast(trim(id, ' ') AS BIGINT) END AS k FROM catalog_snapshot)
+SELECT min(id) AS id, count(*) AS copies FROM s
+GROUP BY k, CASE WHEN k IS NULL THEN id END HAVING count(*) >= 2
+"""
+
+
+
+def _orphans_sql() -> str:
+    from stockroom.plans.refresh_jobs import DEDUPE_STORED_SQL
+
+    return f"""
+WITH kept AS ({DEDUPE_STORED_SQL}),
+full_kept AS (
+  SELECT k.key, s.title, s.availability FROM kept k
+  JOIN (SELECT *, row_number() OVER (
+            PARTITION BY CASE WHEN regexp_full_match(trim(id, ' '), '[+-]?[0-9]+')
+                              THEN try_cast(trim(id, ' ') AS BIGINT) END
+            ORDER BY title NULLS FIRST, description NULLS FIRST, priceInfo.price NULLS FIRST,
+                     priceInfo.originalPrice NULLS FIRST, availableQuantity NULLS FIRST,
+                     availability NULLS FIRST, categories NULLS FIRST) AS rn,
+               CASE WHEN regexp_full_match(trim(id, ' '), '[+-]?[0-9]+')
+                    THEN try_cast(trim(id, ' ') AS BIGINT) END AS key
+        FROM catalog_snapshot) s ON s.key = k.key AND s.rn = 1),
+p AS ({_presence_sql()})
+SELECT key, title, availability FROM full_kept WHERE key NOT IN (SELECT key FROM p)
+"""
+
+
+ORPHAN_CATALOG_PRODUCTS_SQL = _orphans_sql()

@@ -22,12 +22,12 @@ def normalize(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return normalize(value.asDict(recursive=False))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return normalize(value.asDict(recursive=True))
     return value
 
 

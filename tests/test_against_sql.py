@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockroom.plans import category_jobs, feed_jobs, refresh_jobs
+from stockroom.plans import category_jobs, feed_jobs, refresh_jobs, report_jobs
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 PATHS = category_jobs.CATEGORY_PATHS_SQL
@@ -18,6 +18,36 @@ CASES = {
     "dedupe_products": (refresh_jobs.dedupe_products_job, refresh_jobs.dedupe_products_sql(PATHS)),
     "dedupe_stored": (refresh_jobs.dedupe_stored_job, refresh_jobs.DEDUPE_STORED_SQL),
     "align_snapshots": (refresh_jobs.align_snapshots_job, refresh_jobs.align_snapshots_sql(PATHS)),
+    "product_identity": (feed_jobs.product_identity_job, feed_jobs.PRODUCT_IDENTITY_SQL),
+    "price_info": (feed_jobs.price_info_job, feed_jobs.PRICE_INFO_ROWS_SQL),
+    "availability": (feed_jobs.availability_job, feed_jobs.AVAILABILITY_ROWS_SQL),
+    "images": (feed_jobs.images_job, feed_jobs.IMAGES_ROWS_SQL),
+    "attributes": (feed_jobs.attributes_job, feed_jobs.ATTRIBUTES_ROWS_SQL),
+    "tags": (feed_jobs.tags_job, feed_jobs.TAGS_ROWS_SQL),
+    "materials": (feed_jobs.materials_job, feed_jobs.MATERIALS_ROWS_SQL),
+    "sizes": (feed_jobs.sizes_job, feed_jobs.SIZES_ROWS_SQL),
+    "category_codes": (feed_jobs.category_codes_job, feed_jobs.CATEGORY_CODES_SQL),
+    "product_categories": (feed_jobs.product_categories_job, feed_jobs.product_categories_sql(PATHS)),
+    "tag_counts": (report_jobs.tag_counts_job, report_jobs.tag_counts_sql(PATHS)),
+    "material_counts": (report_jobs.material_counts_job, report_jobs.material_counts_sql(PATHS)),
+    "size_label_counts": (report_jobs.size_label_counts_job, report_jobs.size_label_counts_sql(PATHS)),
+    "attribute_facets": (report_jobs.attribute_facets_job, report_jobs.attribute_facets_sql(PATHS)),
+    "department_prices": (report_jobs.department_prices_job, report_jobs.department_prices_sql(PATHS)),
+    "discount_report": (report_jobs.discount_report_job, report_jobs.discount_report_sql(PATHS)),
+    "missing_images": (report_jobs.missing_images_job, report_jobs.missing_images_sql(PATHS)),
+    "price_relation_issues": (report_jobs.price_relation_issues_job, report_jobs.price_relation_issues_sql(PATHS)),
+    "attribute_coverage": (report_jobs.attribute_coverage_job, report_jobs.attribute_coverage_sql(PATHS)),
+    "breadcrumb_counts": (category_jobs.breadcrumb_counts_job, report_jobs.breadcrumb_counts_sql(PATHS)),
+    "top_codes": (report_jobs.top_codes_job, report_jobs.TOP_CODES_SQL),
+    "product_lifecycle": (report_jobs.product_lifecycle_job, report_jobs.PRODUCT_LIFECYCLE_SQL),
+    "flapping_products": (report_jobs.flapping_products_job, report_jobs.FLAPPING_PRODUCTS_SQL),
+    "file_arrivals": (report_jobs.file_arrivals_job, report_jobs.FILE_ARRIVALS_SQL),
+    "late_rows": (report_jobs.late_rows_job, report_jobs.LATE_ROWS_SQL),
+    "repeated_rows": (report_jobs.repeated_rows_job, report_jobs.REPEATED_ROWS_SQL),
+    "old_layout_files": (report_jobs.old_layout_files_job, report_jobs.OLD_LAYOUT_FILES_SQL),
+    "key_collisions": (report_jobs.key_collisions_job, report_jobs.KEY_COLLISIONS_SQL),
+    "catalog_duplicate_ids": (report_jobs.catalog_duplicate_ids_job, report_jobs.CATALOG_DUPLICATE_IDS_SQL),
+    "orphan_catalog_products": (report_jobs.orphan_catalog_products_job, report_jobs.ORPHAN_CATALOG_PRODUCTS_SQL),
 }
 
 
