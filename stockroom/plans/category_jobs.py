@@ -132,3 +132,76 @@ SELECT code,
        CASE WHEN status = 'done' THEN len(visited)::INTEGER END AS levels
 FROM walk WHERE status <> 'go'
 """
+
+
+def _cell_sql() -> str:
+    from stockroom.plans.feed_jobs import CELL_SQL
+
+    return CELL_SQL
+
+
+BROKEN_CATEGORIES_IN_USE_SQL = f"""
+WITH paths AS (SELECT * FROM ({CATEGORY_PATHS_SQL})),
+r AS (SELECT feed_day, row_number() OVER () AS rid, {_cell_sql()} AS cell FROM product_rows),
+codes AS (SELECT DISTINCT feed_day, rid, unnest(string_split(cell, ',')) AS code FROM r)
+SELECT c.feed_day, c.code, count(*) AS rows FROM codes c LEFT JOIN paths p ON p.code = c.code
+WHERE p.path IS NULL OR c.code = '' OR contains(c.code, ' ')
+GROUP BY 1, 2
+"""
+
+UNKNOWN_BREADCRUMBS_SQL = f"""
+WITH paths AS (SELECT * FROM ({CATEGORY_PATHS_SQL})),
+s AS (SELECT row_number() OVER () AS sid, categories FROM catalog_snapshot),
+crumbs AS (SELECT DISTINCT sid, unnest(categories) AS path FROM s)
+SELECT path, count(*) AS products FROM crumbs
+WHERE path NOT IN (SELECT path FROM paths WHERE path IS NOT NULL)
+GROUP BY 1
+"""
+
+CATEGORY_TREE_ISSUES_SQL = f"""
+WITH raw AS (SELECT coalesce(code, '') AS code, coalesce(name, '') AS name,
+                    coalesce(super_category, '') AS super_category FROM category_nodes),
+tree AS ({DEDUPED_TREE_SQL}),
+paths AS (SELECT * FROM ({CATEGORY_PATHS_SQL})),
+cyc AS (
+  WITH RECURSIVE w AS (
+    SELECT code AS start, super_category AS cur, 1 AS steps FROM tree
+    UNION ALL
+    SELECT w.start, t.super_category, w.steps + 1 FROM w JOIN tree t ON t.code = w.cur
+    WHERE w.cur <> w.start AND w.steps <= (SELECT count(*) FROM tree))
+  SELECT DISTINCT start AS code FROM w WHERE cur = start)
+SELECT code, issue FROM (
+  SELECT code, 'conflicting_rows' AS issue FROM raw GROUP BY code HAVING count(DISTINCT (name, super_category)) > 1
+  UNION SELECT code, 'repeated_row' FROM raw GROUP BY code, name, super_category HAVING count(*) > 1
+  UNION SELECT code, 'missing_parent' FROM tree
+        WHERE super_category <> '1' AND super_category NOT IN (SELECT code FROM tree)
+  UNION SELECT code, 'in_cycle' FROM cyc
+  UNION SELECT code, 'unresolvable' FROM paths WHERE path IS NULL)
+WHERE code <> '1'
+"""
+
+
+def category_product_counts_sql(paths_sql: str, day: str = SUBTREE_DAY) -> str:
+    from stockroom.plans.feed_jobs import records_sql
+
+    return f"""
+WITH RECURSIVE tree AS ({DEDUPED_TREE_SQL}),
+paths AS (SELECT * FROM ({paths_sql})),
+records AS (SELECT * FROM ({records_sql(paths_sql)}) WHERE feed_day = DATE '{day}'),
+listed AS (SELECT DISTINCT key, unnest(string_split(cell, ',')) AS code FROM records),
+up AS (
+  SELECT key, code AS node FROM listed
+  UNION
+  SELECT up.key, t.super_category FROM up JOIN tree t ON t.code = up.node WHERE t.super_category <> '1'),
+direct AS (SELECT code, count(DISTINCT key) AS n FROM listed GROUP BY code),
+sub AS (SELECT node AS code, count(DISTINCT key) AS n FROM up GROUP BY node)
+SELECT p.code, p.path, coalesce(d.n, 0) AS direct, coalesce(s.n, 0) AS subtree
+FROM paths p LEFT JOIN direct d ON d.code = p.code LEFT JOIN sub s ON s.code = p.code
+WHERE p.path IS NOT NULL
+"""
+
+
+def _key_sql() -> str:
+    from stockroom.plans.feed_jobs import KEY_SQL
+
+    return KEY_SQL.format(c="productCode")

@@ -293,7 +293,7 @@ SELECT feed_day, key, {ID_SQL} AS id, {_c('summary')} AS title, {_c('description
        categories, {ATTRIBUTES_SQL} AS attributes, {TAGS_SQL} AS tags, {PRICE_INFO_SQL} AS priceInfo,
        {AVAILABILITY_SQL} AS availability, {QTY_SQL} AS availableQuantity, {_c('product_global_url')} AS uri,
        {IMAGES_SQL} AS images, {SIZES_SQL} AS sizes, {MATERIALS_SQL} AS materials,
-       sap_heelType, sap_toeShape, silhouette,
+       sap_heelType, sap_toeShape, silhouette, cell,
        {", ".join(_c(x) + " AS c_" + x for x in ["prod_categ", "sap_silhouette", "sap_upper", "sap_heelType", "sap_toeShape", "silhouette", "materialUpper", "materialMain"])}
 FROM ranked WHERE rn = 1
 """

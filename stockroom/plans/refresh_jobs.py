@@ -27,7 +27,7 @@ from stockroom.operators.merge import (
     stored_passthrough,
 )
 from stockroom.plans.context import DEFAULT_DAY, CatalogData, as_date
-from stockroom.plans.feed_jobs import BAD_DECIMAL_SQL, KEY_SQL
+from stockroom.plans.feed_jobs import BAD_DECIMAL_SQL, KEY_SQL, SIZE_MALFORMED_SQL, categorized_rows_sql
 from stockroom.sources.catalog_store import CatalogStore, Version
 from stockroom.sources.feeds import empty_catalog
 from stockroom.sources.workspace import run_folder
@@ -362,3 +362,37 @@ SELECT u.key,
          AND u.key IN (SELECT key FROM seen WHERE key IS NOT NULL) AS seen_only
 FROM u
 """
+
+
+def refresh_counts_sql(paths_sql: str, day: str = "2026-03-01") -> str:
+    key = KEY_SQL.format(c="productCode")
+    return f"""
+WITH a AS ({accepted_rows_sql(paths_sql)}),
+stored_keys AS (SELECT DISTINCT {STORED_KEY_SQL} AS key FROM catalog_snapshot WHERE {STORED_KEY_SQL} IS NOT NULL),
+passthrough AS (SELECT count(*) AS n FROM catalog_snapshot WHERE {STORED_KEY_SQL} IS NULL),
+new_keys AS (SELECT DISTINCT key FROM a WHERE feed_day = DATE '{day}'),
+seen AS (SELECT DISTINCT {key} AS key FROM product_rows WHERE feed_day = DATE '{day}' AND {key} IS NOT NULL),
+rej AS (SELECT count(*) AS n FROM ({rejected_day_rows_sql(paths_sql, day)})),
+mal AS (SELECT count(*) AS n FROM product_rows WHERE feed_day = DATE '{day}' AND {SIZE_MALFORMED_SQL})
+SELECT
+  (SELECT count(*) FROM new_keys WHERE key NOT IN (SELECT key FROM stored_keys)) AS inserted,
+  (SELECT count(*) FROM new_keys WHERE key IN (SELECT key FROM stored_keys)) AS replaced,
+  (SELECT count(*) FROM stored_keys WHERE key NOT IN (SELECT key FROM seen)) AS retired,
+  (SELECT count(*) FROM stored_keys WHERE key IN (SELECT key FROM seen) AND key NOT IN (SELECT key FROM new_keys)) AS kept,
+  (SELECT n FROM rej) AS rejected_rows,
+  (SELECT n FROM mal) AS malformed_size_rows,
+  (SELECT count(*) FROM (SELECT key FROM stored_keys UNION SELECT key FROM new_keys)) + (SELECT n FROM passthrough)
+    AS catalog_rows
+"""
+
+
+def rejected_day_rows_sql(paths_sql: str, day: str) -> str:
+    """Rows of one feed day with at least one loading problem."""
+    qty = KEY_SQL.format(c="inventory")
+    key = KEY_SQL.format(c="productCode")
+    bad_price = BAD_DECIMAL_SQL.format(c="salePrice") + " OR " + BAD_DECIMAL_SQL.format(c="listPrice")
+    return f"""
+SELECT * FROM ({categorized_rows_sql(paths_sql)})
+WHERE feed_day = DATE '{day}'
+  AND (categories IS NULL OR ({key}) IS NULL OR ({qty}) IS NULL OR ({bad_price}))
+"""

@@ -687,3 +687,85 @@ SELECT key, title, availability FROM full_kept WHERE key NOT IN (SELECT key FROM
 
 
 ORPHAN_CATALOG_PRODUCTS_SQL = _orphans_sql()
+
+
+def feed_day_profile_sql(paths_sql: str) -> str:
+    from stockroom.plans.feed_jobs import BAD_DECIMAL_SQL, KEY_SQL, SIZE_MALFORMED_SQL, categorized_rows_sql
+
+    key = KEY_SQL.format(c="productCode")
+    qty = KEY_SQL.format(c="inventory")
+    bad_price = BAD_DECIMAL_SQL.format(c="salePrice") + " OR " + BAD_DECIMAL_SQL.format(c="listPrice")
+    return f"""
+WITH c AS ({categorized_rows_sql(paths_sql)}),
+d AS (SELECT feed_day, count(*) AS n FROM (SELECT DISTINCT * EXCLUDE (rid, cell, categories) FROM c) GROUP BY 1)
+SELECT c.feed_day, count(*) AS rows, count(DISTINCT productCode) AS codes, count(DISTINCT {key}) AS keys,
+       count(DISTINCT source_file) AS files,
+       count(*) FILTER (WHERE categories IS NULL OR ({key}) IS NULL OR ({qty}) IS NULL OR ({bad_price})) AS rejected,
+       count(*) FILTER (WHERE {SIZE_MALFORMED_SQL}) AS malformed_sizes,
+       count(*) FILTER (WHERE epoch_us(received_at) >= epoch_us((c.feed_day + 1)::TIMESTAMP)) AS late,
+       count(*) - any_value(d.n) AS repeats,
+       count(*) FILTER (WHERE summary = '') AS blank_titles,
+       count(*) FILTER (WHERE sap_heelType IS NULL) AS old_layout
+FROM c JOIN d USING (feed_day) GROUP BY c.feed_day
+"""
+
+
+def snapshot_diff_sql(paths_sql: str) -> str:
+    from stockroom.plans.refresh_jobs import DEDUPE_ORDER_SQL, accepted_rows_sql
+
+    cols = ["summary", "description", "category", "categoryGallery", "salePrice", "listPrice", "inventory",
+            "product_global_url", "main_sq_gy_800X800", "sizes", "prod_categ", "sap_silhouette", "sap_upper",
+            "sap_heelType", "sap_toeShape", "silhouette", "materialUpper", "materialMain"]
+    row = "[" + ", ".join(f"coalesce({c}, '')" for c in cols) + "]"
+    return f"""
+WITH a AS ({accepted_rows_sql(paths_sql)}),
+ch AS (SELECT feed_day, key, {row} AS r FROM (
+         SELECT *, row_number() OVER (PARTITION BY feed_day, key ORDER BY {DEDUPE_ORDER_SQL}) AS rn FROM a)
+       WHERE rn = 1),
+days AS (SELECT DISTINCT feed_day FROM product_rows),
+scope AS (SELECT feed_day FROM days WHERE feed_day > (SELECT min(feed_day) FROM days)),
+j AS (
+  SELECT coalesce(t.feed_day, (y.feed_day + 1)::DATE) AS feed_day, coalesce(t.key, y.key) AS key,
+         CASE WHEN y.key IS NULL THEN 'added' WHEN t.key IS NULL THEN 'removed'
+              WHEN t.r <> y.r THEN 'changed' END AS change
+  FROM ch t FULL JOIN ch y ON t.key = y.key AND t.feed_day = y.feed_day + 1)
+SELECT feed_day, key, change FROM j WHERE change IS NOT NULL AND feed_day IN (SELECT feed_day FROM scope)
+"""
+
+
+def returning_products_sql(paths_sql: str) -> str:
+    from stockroom.plans.feed_jobs import records_sql
+    from stockroom.plans.refresh_jobs import STORED_KEY_SQL
+
+    return f"""
+WITH records AS ({records_sql(paths_sql)}),
+s AS (SELECT *, {STORED_KEY_SQL} AS key FROM catalog_snapshot),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY key ORDER BY title NULLS FIRST, description NULLS FIRST, priceInfo.price NULLS FIRST,
+               priceInfo.originalPrice NULLS FIRST, availableQuantity NULLS FIRST, availability NULLS FIRST,
+               categories NULLS FIRST) AS rn FROM s WHERE key IS NOT NULL) WHERE rn = 1),
+out_keys AS (SELECT key FROM kept WHERE availability = 'OUT_OF_STOCK' OR availableQuantity <= 0),
+back AS (SELECT key, feed_day, availableQuantity,
+                row_number() OVER (PARTITION BY key ORDER BY feed_day) AS rn
+         FROM records WHERE availableQuantity > 0)
+SELECT b.key, b.feed_day AS first_day, b.availableQuantity AS quantity
+FROM back b WHERE b.rn = 1 AND b.key IN (SELECT key FROM out_keys)
+"""
+
+
+def limit_audit_sql(paths_sql: str) -> str:
+    return f"""{_records(paths_sql)}
+SELECT feed_day, key, 'tags' AS field, 'too_many' AS rule FROM records WHERE len(tags) > 250
+UNION ALL SELECT feed_day, key, 'tags', 'too_long' FROM records WHERE len(list_filter(tags, lambda t: length(t) > 1000)) > 0
+UNION ALL SELECT feed_day, key, 'attributes', 'too_many' FROM records WHERE len(attributes) > 200
+UNION ALL SELECT feed_day, key, 'attributes', 'too_long' FROM records
+  WHERE len(list_filter(attributes, lambda a: len(list_filter(a.value.text, lambda t: length(t) > 256)) > 0)) > 0
+UNION ALL SELECT feed_day, key, 'attributes', 'too_many_values' FROM records
+  WHERE len(list_filter(attributes, lambda a: len(a.value.text) > 400 OR len(a.value.numbers) > 400)) > 0
+UNION ALL SELECT feed_day, key, 'attributes', 'bad_key' FROM records
+  WHERE len(list_filter(attributes, lambda a: a.value.indexable AND NOT regexp_full_match(a.key, '[a-zA-Z0-9][a-zA-Z0-9_]*'))) > 0
+UNION ALL SELECT feed_day, key, 'materials', 'too_many' FROM records WHERE len(materials) > 20
+UNION ALL SELECT feed_day, key, 'materials', 'too_long' FROM records
+  WHERE len(list_filter(materials, lambda m: length(m) > 128)) > 0
+"""

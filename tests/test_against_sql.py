@@ -48,6 +48,21 @@ CASES = {
     "key_collisions": (report_jobs.key_collisions_job, report_jobs.KEY_COLLISIONS_SQL),
     "catalog_duplicate_ids": (report_jobs.catalog_duplicate_ids_job, report_jobs.CATALOG_DUPLICATE_IDS_SQL),
     "orphan_catalog_products": (report_jobs.orphan_catalog_products_job, report_jobs.ORPHAN_CATALOG_PRODUCTS_SQL),
+    "broken_categories_in_use": (
+        category_jobs.broken_categories_in_use_job,
+        category_jobs.BROKEN_CATEGORIES_IN_USE_SQL,
+    ),
+    "unknown_breadcrumbs": (category_jobs.unknown_breadcrumbs_job, category_jobs.UNKNOWN_BREADCRUMBS_SQL),
+    "category_tree_issues": (category_jobs.category_tree_issues_job, category_jobs.CATEGORY_TREE_ISSUES_SQL),
+    "category_product_counts": (
+        category_jobs.category_product_counts_job,
+        category_jobs.category_product_counts_sql(PATHS),
+    ),
+    "refresh_counts": (refresh_jobs.refresh_counts_job, refresh_jobs.refresh_counts_sql(PATHS)),
+    "feed_day_profile": (report_jobs.feed_day_profile_job, report_jobs.feed_day_profile_sql(PATHS)),
+    "snapshot_diff": (report_jobs.snapshot_diff_job, report_jobs.snapshot_diff_sql(PATHS)),
+    "returning_products": (report_jobs.returning_products_job, report_jobs.returning_products_sql(PATHS)),
+    "limit_audit": (report_jobs.limit_audit_job, report_jobs.limit_audit_sql(PATHS)),
 }
 
 
