@@ -396,3 +396,43 @@ SELECT * FROM ({categorized_rows_sql(paths_sql)})
 WHERE feed_day = DATE '{day}'
   AND (categories IS NULL OR ({key}) IS NULL OR ({qty}) IS NULL OR ({bad_price}))
 """
+
+
+def refresh_catalog_sql(paths_sql: str, day: str = "2026-03-01") -> str:
+    """DuckDB statement of one refresh: the 32 stored fields of every output record."""
+    from stockroom.plans.feed_jobs import records_sql
+
+    key = KEY_SQL.format(c="productCode")
+    new_cols = (
+        "NULL::VARCHAR AS name, id, 'PRIMARY' AS type, id AS primaryProductId, []::VARCHAR[] AS collectionMemberIds, "
+        "NULL::VARCHAR AS gtin, categories, title, []::VARCHAR[] AS brands, description, NULL::VARCHAR AS languageCode, "
+        "attributes, tags, priceInfo, NULL AS rating, NULL::VARCHAR AS expireTime, NULL AS ttl, "
+        "NULL::VARCHAR AS availableTime, availability, availableQuantity, [] AS fulfillmentInfo, uri, images, "
+        "NULL AS audience, NULL AS colorInfo, sizes, materials, []::VARCHAR[] AS patterns, []::VARCHAR[] AS conditions, "
+        "NULL::VARCHAR AS retrievableFields, NULL::VARCHAR AS publishTime, [] AS promotions"
+    )
+    stored_cols = (
+        "name, id, type, primaryProductId, collectionMemberIds, gtin, categories, title, brands, description, "
+        "languageCode, attributes, tags, priceInfo, rating, expireTime, ttl, availableTime, {avail}, {qty}, "
+        "fulfillmentInfo, uri, images, audience, colorInfo, sizes, materials, patterns, conditions, "
+        "retrievableFields, publishTime, promotions"
+    )
+    return f"""
+WITH records AS (SELECT * FROM ({records_sql(paths_sql)}) WHERE feed_day = DATE '{day}'),
+s AS (SELECT *, {STORED_KEY_SQL} AS key FROM catalog_snapshot),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY key ORDER BY title NULLS FIRST, description NULLS FIRST, priceInfo.price NULLS FIRST,
+               priceInfo.originalPrice NULLS FIRST, availableQuantity NULLS FIRST, availability NULLS FIRST,
+               categories NULLS FIRST) AS rn FROM s WHERE key IS NOT NULL) WHERE rn = 1),
+seen AS (SELECT DISTINCT {key} AS key FROM product_rows WHERE feed_day = DATE '{day}' AND {key} IS NOT NULL)
+SELECT {new_cols} FROM records
+UNION ALL
+SELECT {stored_cols.format(avail="availability", qty="availableQuantity")} FROM kept
+WHERE key NOT IN (SELECT key FROM records) AND key IN (SELECT key FROM seen)
+UNION ALL
+SELECT {stored_cols.format(avail="'OUT_OF_STOCK' AS availability", qty="0::BIGINT AS availableQuantity")} FROM kept
+WHERE key NOT IN (SELECT key FROM seen)
+UNION ALL
+SELECT {stored_cols.format(avail="availability", qty="availableQuantity")} FROM s WHERE key IS NULL
+"""

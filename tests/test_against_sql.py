@@ -63,6 +63,7 @@ CASES = {
     "snapshot_diff": (report_jobs.snapshot_diff_job, report_jobs.snapshot_diff_sql(PATHS)),
     "returning_products": (report_jobs.returning_products_job, report_jobs.returning_products_sql(PATHS)),
     "limit_audit": (report_jobs.limit_audit_job, report_jobs.limit_audit_sql(PATHS)),
+    "refresh_catalog": (refresh_jobs.refresh_catalog_job, refresh_jobs.refresh_catalog_sql(PATHS)),
 }
 
 
