@@ -76,18 +76,19 @@ def walk_categories(tree: DataFrame, top_level: str = TOP_LEVEL_PARENT) -> Categ
     """Walk every node of a de-duplicated tree to its top-level ancestor."""
     spark = tree.sparkSession
     folder = run_folder(spark, "category-walk")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    def saved(df: DataFrame, name: str) -> tuple[DataFrame, bool]:
+        """Write one round partitioned by status; report whether any walk is still active."""
+        path = f"{folder}/{name}"
+        df.write.partitionBy("status").parquet(path)
+        active = jvm.org.apache.hadoop.fs.Path(f"{path}/status={ACTIVE}")
+        return spark.read.parquet(path), bool(active.getFileSystem(conf).exists(active))
 
     def looped(status: Column, visited: Column, nxt: Column) -> Column:
         return F.when((status == ACTIVE) & F.array_contains(visited, nxt), F.lit(CYCLE)).otherwise(status)
 
-    tree = saved(tree, "tree")
-    # The walk states of a tree of bounded size are broadcast to every round's
-    # join; larger trees use a shuffle join.
-    small = tree.count() <= BROADCAST_NODES
     top = F.col("super_category") == top_level
     first = tree.select(
         "code",
@@ -97,10 +98,13 @@ def walk_categories(tree: DataFrame, top_level: str = TOP_LEVEL_PARENT) -> Categ
         F.when(~top, F.col("super_category")).alias("nxt"),
         F.when(top, F.lit(DONE)).otherwise(F.lit(ACTIVE)).alias("status"),
     )
-    state = saved(first.withColumn("status", looped(F.col("status"), F.col("visited"), F.col("nxt"))), "round-0")
+    state, active = saved(first.withColumn("status", looped(F.col("status"), F.col("visited"), F.col("nxt"))), "round-0")
+    # The walk states of a tree of bounded size are broadcast to every round's
+    # join; larger trees use a shuffle join.
+    small = active and state.count() <= BROADCAST_NODES
 
     rounds = 0
-    while state.where(F.col("status") == ACTIVE).limit(1).count():
+    while active:
         rounds += 1
         s = state.where(F.col("status") == ACTIVE).alias("s")
         t = (F.broadcast(state) if small else state).alias("t")
@@ -116,7 +120,7 @@ def walk_categories(tree: DataFrame, top_level: str = TOP_LEVEL_PARENT) -> Categ
             nxt.alias("nxt"),
             looped(status, visited, nxt).alias("status"),
         )
-        state = saved(state.where(F.col("status") != ACTIVE).unionByName(stepped), f"round-{rounds}")
+        state, active = saved(state.where(F.col("status") != ACTIVE).unionByName(stepped), f"round-{rounds}")
     return CategoryWalk(tree, state)
 
 

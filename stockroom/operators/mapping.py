@@ -33,9 +33,14 @@ from stockroom.functions.schema import (
     FEED_COLUMNS,
 )
 from stockroom.operators.hierarchy import resolve_category_cells
+from stockroom.sources.workspace import run_folder
 
 REASONS = ["bad_id", "bad_category", "bad_inventory", "bad_price"]
 
+# Resolved category cells up to this much text are broadcast to the feed rows.
+BROADCAST_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 64
+
 
 def with_feed_columns(rows: DataFrame) -> DataFrame:
     """Add any configured feed column a source lacks as null (old file layouts)."""
@@ -67,16 +72,36 @@ def availability_fields() -> dict[str, Column]:
     return {"availability": stock_status(q), "availableQuantity": q}
 
 
-def annotate_rows(rows: DataFrame, paths: DataFrame) -> DataFrame:
+def resolved_cells(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Breadcrumbs of every distinct category cell of ``rows``, ready to join on ``cell``.
+
+    The table is written to the shared checkpoint folder, then measured: when
+    its text fits the broadcast budget it is marked for a broadcast join, so
+    the wide feed rows are joined where they lie; beyond the budget the join
+    is a sort-merge join whose skewed cells adaptive execution splits.
+    """
+    spark = rows.sparkSession
+    cells = rows.select(category_cell(F.col("category"), F.col("categoryGallery")).alias("cell")).distinct()
+    folder = run_folder(spark, "category-cells")
+    resolve_category_cells(cells, paths).write.parquet(folder)
+    resolved = spark.read.parquet(folder)
+    text = F.length("cell") + F.coalesce(
+        F.aggregate("categories", F.lit(0), lambda acc, x: acc + F.length(x)), F.lit(0)
+    )
+    size = resolved.agg(F.sum(text + F.lit(ROW_OVERHEAD_BYTES))).first()[0] or 0
+    return F.broadcast(resolved) if size <= BROADCAST_BYTES else resolved
+
+
+def annotate_rows(rows: DataFrame, paths: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Feed rows plus ``key``, ``categories`` and the problem flags.
 
-    Breadcrumbs are resolved once per distinct category cell and joined back
-    on that cell; Spark's adaptive execution broadcasts the resolved cells
-    when they turn out small and splits a skewed cell otherwise.
+    Breadcrumbs are resolved once per distinct category cell (see
+    ``resolved_cells``) and joined back on that cell, so the wide product
+    rows are never regrouped.
     """
     rows = with_feed_columns(rows).withColumn("cell", category_cell(F.col("category"), F.col("categoryGallery")))
-    cells = rows.select("cell").distinct()
-    resolved = resolve_category_cells(cells, paths)
+    if resolved is None:
+        resolved = resolved_cells(rows, paths)
     joined = rows.join(resolved, "cell", "left")
     _, malformed = size_parts(F.col("sizes"))
     return joined.select(

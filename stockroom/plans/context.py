@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.rules import DEFAULT_CONFIG, MappingConfig
 from stockroom.operators.hierarchy import CategoryWalk, dedupe_categories, walk_categories
-from stockroom.operators.mapping import annotate_rows
+from stockroom.operators.mapping import annotate_rows, resolved_cells, with_feed_columns
 from stockroom.operators.merge import chosen_records, dedupe_stored, keyed_choices, new_records
 from stockroom.sources.feeds import read_table, scan_catalog, scan_categories
 
@@ -85,9 +85,18 @@ class CatalogData:
             return self.rows
         return self.rows.where(F.col("feed_day") == F.lit(as_date(day)))
 
+    def resolved(self, day: str | dt.date | None = None) -> DataFrame:
+        """Breadcrumbs of the category cells of one day's rows (or all), computed once."""
+        cache = self.__dict__.setdefault("_resolved", {})
+        k = None if day is None else as_date(day)
+        if k not in cache:
+            rows = with_feed_columns(self.day_rows(k))
+            cache[k] = resolved_cells(rows, self.paths)
+        return cache[k]
+
     def annotated(self, day: str | dt.date | None = None) -> DataFrame:
         """Feed rows (of one day, or all) with key, breadcrumbs and problem flags."""
-        return annotate_rows(self.day_rows(day), self.paths)
+        return annotate_rows(self.day_rows(day), self.paths, self.resolved(day))
 
     def choices(self, day: str | dt.date | None = None) -> DataFrame:
         """One row per (feed_day, key) of the rows that have a key."""

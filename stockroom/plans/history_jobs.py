@@ -12,6 +12,7 @@ the key.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,17 +33,11 @@ def catalog_states(
     """Per (version, key) states of applying ``days`` in order to ``stored``."""
     base_day = base_day or (days[0] - dt.timedelta(days=1))
     rows_of_days = data.rows.where(F.col("feed_day").isin(*[F.lit(d) for d in days]))
-    annotated = annotate_rows(rows_of_days, data.paths)
+    annotated = annotate_rows(rows_of_days, data.paths, data.resolved())
     day_new = new_records(keyed_choices(annotated, ["feed_day"], data.config), ["feed_day"], data.config)
     return version_states(day_new, dedupe_stored(stored), days, base_day)
 
 
-def _saved_states(spark: SparkSession, states: DataFrame) -> DataFrame:
-    path = f"{run_folder(spark, 'catalog-states')}"
-    states.write.partitionBy("version").parquet(path)
-    return spark.read.parquet(path)
-
-
 def replay_into_store(
     spark: SparkSession,
     data: CatalogData,
@@ -52,26 +47,33 @@ def replay_into_store(
 ) -> DataFrame | None:
     """Apply ``days`` in order to ``stored`` and publish one version per day.
 
-    Each version is written with that day's reject and malformed-size
-    reports. Returns the newest published catalog (None when nothing applied).
+    All versions are written by one job into a batch folder, partitioned by
+    version, and the reject and malformed-size reports of all the days by
+    one job each. Only then is each version published, oldest first, its
+    marker naming its partition and the reports. Returns the newest catalog.
     """
     if not days:
         return store.read()
-    states = _saved_states(spark, catalog_states(data, stored, days))
-    passthrough = stored_passthrough(stored).select("rec.*")
+    batch = store.batch_path(uuid.uuid4().hex[:12])
+    states = catalog_states(data, stored, days)
+    versions = states.where((F.col("version") > 0) & F.col("rec").isNotNull()).select("version", "rec.*")
+    passthrough = stored_passthrough(stored).select(
+        F.explode(F.sequence(F.lit(1), F.lit(len(days)))).alias("version"), "rec.*"
+    )
+    versions.unionByName(passthrough).write.partitionBy("version").parquet(f"{batch}/catalog")
     annotated = data.annotated().where(F.col("feed_day").isin(*[F.lit(d) for d in days]))
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for i, day in enumerate(days, start=1):
-            version = states.where((F.col("version") == i) & F.col("rec").isNotNull()).select("rec.*")
-            today = annotated.where(F.col("feed_day") == F.lit(day))
-            store.write(
-                version.unionByName(passthrough),
-                {"feed_day": day.isoformat()},
-                reports={"rejected": rejected_report(today), "malformed_sizes": malformed_report(today)},
-            )
+        rejected_report(annotated).write.parquet(f"{batch}/rejected")
+        malformed_report(annotated).write.parquet(f"{batch}/malformed_sizes")
     finally:
         annotated.unpersist()
+    for i, day in enumerate(days, start=1):
+        store.publish(
+            f"{batch}/catalog/version={i}",
+            {"feed_day": day.isoformat()},
+            reports={"rejected": f"{batch}/rejected", "malformed_sizes": f"{batch}/malformed_sizes"},
+        )
     return store.read()
 
 

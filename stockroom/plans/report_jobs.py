@@ -630,7 +630,11 @@ FROM product_rows WHERE epoch_us(received_at) >= epoch_us((feed_day + 1)::TIMEST
 
 REPEATED_ROWS_SQL = """
 SELECT feed_day, productCode, source_file, received_at, count(*) AS copies
-FROM product_rows GROUP BY ALL HAVING count(*) > 1
+FROM product_rows
+GROUP BY productCode, summary, description, category, categoryGallery, salePrice, listPrice, inventory,
+         product_global_url, main_sq_gy_800X800, sizes, prod_categ, sap_silhouette, sap_upper, sap_heelType,
+         sap_toeShape, silhouette, materialUpper, materialMain, feed_day, received_at, source_file
+HAVING count(*) > 1
 """
 
 OLD_LAYOUT_FILES_SQL = """

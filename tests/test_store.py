@@ -73,3 +73,22 @@ def test_null_required_field_fails(spark):
     for i in range(2):
         with pytest.raises(Exception):
             scan_catalog(rows.limit(i + 1).orderBy(F.col("id").asc_nulls_first())).collect()
+
+
+def test_replay_publishes_each_day_with_reports(spark, odd, scratch_dir):
+    from stockroom.plans.context import CatalogData
+    from stockroom.plans.history_jobs import replay_into_store
+
+    data = CatalogData(spark, odd)
+    store = CatalogStore(spark, f"{scratch_dir}/catalog")
+    days = data.feed_days()
+    replay_into_store(spark, data, store, data.stored, days)
+    published = store.versions()
+    assert [v.feed_day for v in published] == [d.isoformat() for d in days]
+    rejected_all = spark_rows(
+        data.annotated().where(~(F.col("bad_id") == F.lit(False)) | F.col("bad_category") | F.col("bad_inventory") | F.col("bad_price"))
+        .select("feed_day")
+    )
+    per_day = sum(store.read_report(v, "rejected").select("feed_day").distinct().count() <= 1 for v in published)
+    assert per_day == len(days)
+    assert sum(rejected_all.values()) > 0
