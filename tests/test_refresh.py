@@ -95,3 +95,49 @@ def test_stream_equals_replay(spark, odd, scratch_dir):
     streamed = run_stream(refresh_state, source, f"{scratch_dir}/checkpoint")
     expected = sequential(spark, data)[-1]
     assert spark_rows(streamed) == spark_rows(expected)
+
+
+def test_stream_survives_stop_and_restart(spark, odd, scratch_dir):
+    """Half the arrivals, a stop, then the rest with the same checkpoint: same catalog as the replay."""
+    data = CatalogData(spark, odd)
+    ordered = data.rows.withColumn("slot", F.floor(F.unix_seconds("received_at") / F.lit(86400)))
+    slots = sorted(r.slot for r in ordered.select("slot").distinct().collect())
+    source = f"{scratch_dir}/arrivals"
+    state = StreamingRefresh(
+        spark, CatalogStore(spark, f"{scratch_dir}/catalog"), data.paths, data.stored, f"{scratch_dir}/work"
+    )
+    half = len(slots) // 2
+    for part, chosen in enumerate([slots[:half], slots[half:]]):
+        for slot in chosen:
+            ordered.where(F.col("slot") == slot).drop("slot").write.parquet(f"{source}/slot={slot:08d}")
+        stream = stream_source(spark, f"{source}/*/*.parquet", data.rows.schema, max_files_per_trigger=2)
+        if part == 0:
+            _run_without_flush(state, stream, scratch_dir)
+        else:
+            run_stream(state, stream, f"{scratch_dir}/checkpoint")
+    expected = sequential(spark, data)[-1]
+    assert spark_rows(state.store.read()) == spark_rows(expected)
+
+
+def _run_without_flush(state, stream, scratch_dir):
+    """Process what has arrived so far and stop, as a stream stopped midway would."""
+    query = stream.writeStream.foreachBatch(state.handle_batch).option(
+        "checkpointLocation", f"{scratch_dir}/checkpoint"
+    ).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def test_read_product_csv(spark, scratch_dir):
+    from stockroom.functions.schema import FEED_COLUMNS
+    from stockroom.sources.feeds import read_product_csv
+
+    header = ",".join(["colour", *reversed(FEED_COLUMNS)])
+    values = ["red"] + ["" for _ in FEED_COLUMNS]
+    values[-1] = "7"
+    values[1] = '"wool, ""soft""\nlined"'
+    with open(f"{scratch_dir}/feed.csv", "w") as fh:
+        fh.write(header + "\n" + ",".join(values) + "\n")
+    row = read_product_csv(spark, f"{scratch_dir}/feed.csv").first().asDict()
+    assert row["productCode"] == "7"
+    assert row["materialMain"] == 'wool, "soft"\nlined'
+    assert row["summary"] == ""
