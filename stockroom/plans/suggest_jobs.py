@@ -1,12 +1,19 @@
 """Suggest breadcrumbs for products whose categories cannot be resolved.
 
-Products that resolve teach which first breadcrumb goes with which
-attribute values: for every (silhouette, upper) pair, and for every
-silhouette alone, the most frequent first breadcrumb among accepted rows
-wins (ties go to the smaller path). A row rejected for an unresolvable
-category gets the suggestion of its pair, else of its silhouette, with the
-share of training rows that support it. Values are compared trimmed and
-lower-cased so that spelling variants pool their evidence.
+Suggestions are learned from the feed rows that do resolve, in order of how
+specific the evidence is:
+
+1. ``same_product``: the first breadcrumb of the same product key's accepted
+   record on the nearest other feed day (the later day on a tie);
+2. ``silhouette+upper`` / ``silhouette``: the most frequent first breadcrumb
+   among accepted records with the same attribute values (trimmed, lower
+   case), used only when the group has at least ``MIN_GROUP_RECORDS`` records
+   and its best breadcrumb is more frequent there than overall;
+3. ``most_common``: the most frequent first breadcrumb of all accepted
+   records.
+
+All evidence tables have one row per key, day or attribute group, so the
+suggestion is a handful of equi-joins.
 """
 
 from __future__ import annotations
@@ -15,43 +22,109 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.rules import cell
-from stockroom.operators.mapping import accepted
 from stockroom.plans.context import CatalogData
 
+MIN_GROUP_RECORDS = 20
+
 
 def _norm(name: str) -> Column:
     return F.lower(F.trim(cell(name)))
 
 
-def _best(training: DataFrame, keys: list[str]) -> DataFrame:
-    per_path = training.groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("n"))
+def record_evidence(chosen: DataFrame) -> DataFrame:
+    """(feed_day, key, sil, upper, path) of every chosen accepted record with breadcrumbs."""
+    return chosen.where(F.size("categories") > 0).select(
+        "feed_day",
+        "key",
+        _norm("sap_silhouette").alias("sil"),
+        _norm("sap_upper").alias("upper"),
+        F.get(F.col("categories"), 0).alias("path"),
+    )
+
+
+def _best(evidence: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    per_path = evidence.groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("n"))
     best = per_path.groupBy(*keys).agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("path"))).alias("b"), F.sum("n").alias("total")
     )
-    return best.select(*keys, F.col("b.path").alias("path"), (-F.col("b.neg") / F.col("total")).alias("support"))
+    return best.select(
+        *keys,
+        F.col("b.path").alias(f"{prefix}_path"),
+        (-F.col("b.neg") / F.col("total")).alias(f"{prefix}_support"),
+        F.col("total").alias(f"{prefix}_records"),
+    )
+
+
+def suggest(targets: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``targets`` (feed_day, key, sil, upper, ...) with suggested_path, basis and support."""
+    overall = _best(evidence.withColumn("all", F.lit(1)), ["all"], "common")
+    prior = overall.first()
+    if prior is None:
+        return targets.select(
+            "*",
+            F.lit(None).cast("string").alias("suggested_path"),
+            F.lit(None).cast("string").alias("basis"),
+            F.lit(None).cast("double").alias("support"),
+        )
+    common_path, common_share = prior["common_path"], prior["common_support"]
+
+    same = targets.select("feed_day", "key").where(F.col("key").isNotNull()).distinct().alias("t").join(
+        evidence.select(F.col("key"), F.col("feed_day").alias("ev_day"), "path"), "key"
+    )
+    same = same.where(F.col("ev_day") != F.col("feed_day"))
+    nearest = same.groupBy("feed_day", "key").agg(
+        F.min(
+            F.struct(
+                F.abs(F.datediff("ev_day", "feed_day")).alias("gap"),
+                (-F.unix_date("ev_day")).alias("later"),
+                F.col("path"),
+            )
+        ).alias("n")
+    ).select("feed_day", "key", F.col("n.path").alias("same_path"))
+
+    by_pair = _best(evidence, ["sil", "upper"], "pair")
+    by_sil = _best(evidence, ["sil"], "sil")
+    j = targets.join(nearest, ["feed_day", "key"], "left").join(by_pair, ["sil", "upper"], "left").join(
+        by_sil, "sil", "left"
+    )
+
+    def usable(prefix: str) -> Column:
+        return (F.col(f"{prefix}_records") >= MIN_GROUP_RECORDS) & (F.col(f"{prefix}_support") > F.lit(common_share))
+
+    basis = (
+        F.when(F.col("same_path").isNotNull(), F.lit("same_product"))
+        .when(usable("pair"), F.lit("silhouette+upper"))
+        .when(usable("sil"), F.lit("silhouette"))
+        .otherwise(F.lit("most_common"))
+    )
+    path = (
+        F.when(F.col("same_path").isNotNull(), F.col("same_path"))
+        .when(usable("pair"), F.col("pair_path"))
+        .when(usable("sil"), F.col("sil_path"))
+        .otherwise(F.lit(common_path))
+    )
+    support = (
+        F.when(F.col("same_path").isNotNull(), F.lit(None).cast("double"))
+        .when(usable("pair"), F.col("pair_support"))
+        .when(usable("sil"), F.col("sil_support"))
+        .otherwise(F.lit(common_share))
+    )
+    return j.select(*targets.columns, path.alias("suggested_path"), basis.alias("basis"), support.alias("support"))
 
 
 def suggest_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One suggestion per feed row rejected for an unresolvable category."""
     data = CatalogData(spark, data_dir)
-    annotated = data.annotated().withColumn("sil", _norm("sap_silhouette")).withColumn("upper", _norm("sap_upper"))
-    training = annotated.where(accepted() & (F.size("categories") > 0)).select(
-        "sil", "upper", F.get(F.col("categories"), 0).alias("path")
-    )
-    by_pair = _best(training, ["sil", "upper"]).select(
-        "sil", "upper", F.col("path").alias("pair_path"), F.col("support").alias("pair_support")
-    )
-    by_sil = _best(training, ["sil"]).select("sil", F.col("path").alias("sil_path"), F.col("support").alias("sil_support"))
-    rejected = annotated.where(F.col("bad_category"))
-    joined = rejected.join(by_pair, ["sil", "upper"], "left").join(by_sil, "sil", "left")
-    return joined.select(
+    chosen = data.choices().where(F.col("chosen").isNotNull()).select("feed_day", "key", "chosen.*")
+    evidence = record_evidence(chosen)
+    rejected = data.annotated().where(F.col("bad_category")).select(
         "feed_day",
+        "key",
         "productCode",
         "source_file",
         F.when(cell("category") == "", cell("categoryGallery")).otherwise(cell("category")).alias("category"),
-        F.coalesce("pair_path", "sil_path").alias("suggested_path"),
-        F.when(F.col("pair_path").isNotNull(), F.lit("silhouette+upper"))
-        .when(F.col("sil_path").isNotNull(), F.lit("silhouette"))
-        .alias("basis"),
-        F.coalesce("pair_support", "sil_support").alias("support"),
+        _norm("sap_silhouette").alias("sil"),
+        _norm("sap_upper").alias("upper"),
     )
+    out = suggest(rejected, evidence)
+    return out.select("feed_day", "productCode", "source_file", "category", "suggested_path", "basis", "support")
