@@ -297,3 +297,32 @@ SELECT feed_day, key, {ID_SQL} AS id, {_c('summary')} AS title, {_c('description
        {", ".join(_c(x) + " AS c_" + x for x in ["prod_categ", "sap_silhouette", "sap_upper", "sap_heelType", "sap_toeShape", "silhouette", "materialUpper", "materialMain"])}
 FROM ranked WHERE rn = 1
 """
+
+
+def map_products_sql(paths_sql: str) -> str:
+    return f"""
+SELECT feed_day, productCode, {ID_SQL} AS id, 'PRIMARY' AS type, {ID_SQL} AS primaryProductId, categories,
+       {_c('summary')} AS title, {_c('description')} AS description, {ATTRIBUTES_SQL} AS attributes,
+       {TAGS_SQL} AS tags, {PRICE_INFO_SQL} AS priceInfo, {AVAILABILITY_SQL} AS availability,
+       {QTY_SQL} AS availableQuantity, [] AS fulfillmentInfo, {_c('product_global_url')} AS uri,
+       {IMAGES_SQL} AS images, NULL AS audience, {SIZES_SQL} AS sizes, {MATERIALS_SQL} AS materials
+FROM ({categorized_rows_sql(paths_sql)})
+"""
+
+
+def conform_catalog_sql(paths_sql: str) -> str:
+    key = KEY_SQL.format(c="productCode")
+    bad_price = BAD_DECIMAL_SQL.format(c="salePrice") + " OR " + BAD_DECIMAL_SQL.format(c="listPrice")
+    return f"""
+SELECT feed_day, NULL::VARCHAR AS name, {ID_SQL} AS id, 'PRIMARY' AS type, {ID_SQL} AS primaryProductId,
+       []::VARCHAR[] AS collectionMemberIds, NULL::VARCHAR AS gtin, categories, {_c('summary')} AS title,
+       []::VARCHAR[] AS brands, {_c('description')} AS description, NULL::VARCHAR AS languageCode,
+       {ATTRIBUTES_SQL} AS attributes, {TAGS_SQL} AS tags, {PRICE_INFO_SQL} AS priceInfo, NULL AS rating,
+       NULL::VARCHAR AS expireTime, NULL AS ttl, NULL::VARCHAR AS availableTime, {AVAILABILITY_SQL} AS availability,
+       {QTY_SQL} AS availableQuantity, [] AS fulfillmentInfo, {_c('product_global_url')} AS uri,
+       {IMAGES_SQL} AS images, NULL AS audience, NULL AS colorInfo, {SIZES_SQL} AS sizes,
+       {MATERIALS_SQL} AS materials, []::VARCHAR[] AS patterns, []::VARCHAR[] AS conditions,
+       NULL::VARCHAR AS retrievableFields, NULL::VARCHAR AS publishTime, [] AS promotions
+FROM ({categorized_rows_sql(paths_sql)})
+WHERE ({key}) IS NOT NULL AND categories IS NOT NULL AND ({QTY_SQL}) IS NOT NULL AND NOT ({bad_price})
+"""

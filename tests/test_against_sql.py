@@ -64,6 +64,8 @@ CASES = {
     "returning_products": (report_jobs.returning_products_job, report_jobs.returning_products_sql(PATHS)),
     "limit_audit": (report_jobs.limit_audit_job, report_jobs.limit_audit_sql(PATHS)),
     "refresh_catalog": (refresh_jobs.refresh_catalog_job, refresh_jobs.refresh_catalog_sql(PATHS)),
+    "map_products": (feed_jobs.map_products_job, feed_jobs.map_products_sql(PATHS)),
+    "conform_catalog": (feed_jobs.conform_catalog_job, feed_jobs.conform_catalog_sql(PATHS)),
 }
 
 

@@ -92,3 +92,19 @@ def test_replay_publishes_each_day_with_reports(spark, odd, scratch_dir):
     per_day = sum(store.read_report(v, "rejected").select("feed_day").distinct().count() <= 1 for v in published)
     assert per_day == len(days)
     assert sum(rejected_all.values()) > 0
+
+
+def test_strict_refresh_writes_nothing_when_rows_are_rejected(spark, odd, scratch_dir):
+    from stockroom.plans.context import CatalogData
+    from stockroom.plans.refresh_jobs import RejectedRowsError, refresh_store
+
+    data = CatalogData(spark, odd)
+    store = CatalogStore(spark, f"{scratch_dir}/catalog")
+    day = data.feed_days()[0]
+    with pytest.raises(RejectedRowsError) as err:
+        refresh_store(spark, data, store, day, strict=True)
+    expected = data.annotated(day).where(
+        F.col("bad_id") | F.col("bad_category") | F.col("bad_inventory") | F.col("bad_price")
+    ).count()
+    assert err.value.count == expected > 0
+    assert store.latest() is None
