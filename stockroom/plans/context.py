@@ -71,7 +71,7 @@ class CatalogData:
         fingerprint = files_fingerprint(self.nodes)
         if fingerprint is None:
             return walk_categories(dedupe_categories(self.nodes))
-        key = (id(self.spark), fingerprint)
+        key = (self.spark.sparkContext.applicationId, fingerprint)
         if key not in _WALKS:
             _WALKS[key] = walk_categories(dedupe_categories(self.nodes))
         return _WALKS[key]

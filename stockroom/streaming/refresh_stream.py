@@ -2,8 +2,9 @@
 
 Rows arrive in micro-batches of any size, in arrival order; rows of a feed
 day may arrive late, after rows of the next day. Each micro-batch is staged
-under its batch id (rewritten, never appended, when a batch is replayed after
-a restart). A feed day is applied once it is complete: when the newest
+under its batch id; a batch replayed after a restart is staged again only
+when its earlier write never committed (uncommitted task output stays in
+hidden temporary folders that readers skip), and nothing is ever deleted. A feed day is applied once it is complete: when the newest
 arrival time seen has passed the end of the day by the allowed lateness, or
 when the input has ended. Complete days are applied in ascending order,
 each once, and each becomes its own published catalog version, so the
@@ -62,13 +63,21 @@ class StreamingRefresh:
             return None
         return self.spark.read.schema(schema).parquet(self.staging)
 
+    def _committed(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return bool(marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+    def _stage(self, df: DataFrame, path: str) -> None:
+        if not self._committed(path):
+            df.write.mode("append").parquet(path)
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stage one micro-batch and apply every feed day that became complete."""
         applied = self._applied_through()
         if applied is not None:
-            after_apply = batch.where(F.col("feed_day") <= F.lit(applied))
-            after_apply.write.mode("overwrite").parquet(f"{self.late_report}/batch={batch_id}")
-        batch.write.mode("overwrite").parquet(f"{self.staging}/batch={batch_id}")
+            self._stage(batch.where(F.col("feed_day") <= F.lit(applied)), f"{self.late_report}/batch={batch_id}")
+        self._stage(batch, f"{self.staging}/batch={batch_id}")
         self.apply_complete_days(batch.schema, final=False)
 
     def apply_complete_days(self, schema, final: bool) -> None:
