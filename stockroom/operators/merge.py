@@ -154,8 +154,14 @@ def version_states(
     up to d (else its stored record), retired when some feed day after that
     record and up to d did not list the key at all. This equals applying the
     daily refreshes one after another, without re-reading the catalog each
-    day: the events of a key (at most one per day) are gathered once and the
-    versions are derived with array functions.
+    day.
+
+    The events of a key (at most one per day) are gathered into a map by
+    day, the versions are generated per key, and the record of each version
+    comes from running window aggregates in version order: the last
+    accepted record carried forward and the last day the key was missing.
+    The window uses the key partitioning of the join, so no extra shuffle
+    is needed, and the work per key grows linearly with the number of days.
 
     Returns (version, feed_day, key, rec, seen, has_new, prev) where version
     0 is the stored catalog on ``base_day``, ``seen``/``has_new`` say whether
@@ -163,32 +169,39 @@ def version_states(
     record of the version before.
     """
     events = day_new.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("feed_day"), F.col("new")))).alias("events")
+        F.map_from_entries(F.collect_list(F.struct(F.col("feed_day"), F.struct(F.col("new").alias("new"))))).alias(
+            "events"
+        )
     )
     s = stored_dedup.select("key", F.col("rec").alias("stored"))
     j = s.join(events, "key", "full")
-    days = F.array(*[F.lit(d) for d in feed_days])
     versions = F.array(*[F.lit(d) for d in [base_day, *feed_days]])
-    ev = F.coalesce(F.col("events"), F.array().cast(events.schema["events"].dataType.simpleString()))
-    x = j.select("key", "stored", ev.alias("events"), F.posexplode(versions).alias("version", "feed_day"))
-    d = F.col("feed_day")
-    accepted_so_far = F.filter("events", lambda e: (e["feed_day"] <= d) & e["new"].isNotNull())
-    last = F.try_element_at(accepted_so_far, F.lit(-1))
-    start = F.coalesce(last["feed_day"], F.lit(base_day))
-    unseen = F.exists(
-        F.filter(days, lambda y: (y > start) & (y <= d)),
-        lambda y: ~F.exists("events", lambda e: e["feed_day"] == y),
-    )
-    base = F.coalesce(last["new"], F.col("stored"))
-    rec = F.when(base.isNotNull(), F.when(unseen, retire(base)).otherwise(base))
-    today = F.try_element_at(F.filter("events", lambda e: e["feed_day"] == d), F.lit(1))
-    states = x.select(
+    x = j.select("key", "stored", "events", F.posexplode(versions).alias("version", "feed_day"))
+    today = F.when(F.col("events").isNotNull(), F.element_at("events", F.col("feed_day")))
+    x = x.select(
+        "key",
+        "stored",
         "version",
         "feed_day",
-        "key",
-        rec.alias("rec"),
         today.isNotNull().alias("seen"),
-        today["new"].isNotNull().alias("has_new"),
+        today["new"].alias("new"),
+    ).withColumn("has_new", F.col("new").isNotNull())
+    upto = Window.partitionBy("key").orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_new = F.last(F.when(F.col("has_new"), F.col("new")), ignorenulls=True).over(upto)
+    last_new_version = F.last(F.when(F.col("has_new"), F.col("version")), ignorenulls=True).over(upto)
+    last_missing = F.last(
+        F.when((F.col("version") > 0) & ~F.col("seen"), F.col("version")), ignorenulls=True
+    ).over(upto)
+    x = x.select(
+        "version",
+        "feed_day",
+        "key",
+        "seen",
+        "has_new",
+        F.coalesce(last_new, F.col("stored")).alias("base"),
+        (last_missing.isNotNull() & (last_new_version.isNull() | (last_missing > last_new_version))).alias("retired"),
     )
+    rec = F.when(F.col("base").isNotNull(), F.when(F.col("retired"), retire(F.col("base"))).otherwise(F.col("base")))
+    states = x.select("version", "feed_day", "key", rec.alias("rec"), "seen", "has_new")
     w = Window.partitionBy("key").orderBy("version")
     return states.withColumn("prev", F.lag("rec").over(w))
