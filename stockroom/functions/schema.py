@@ -108,9 +108,3 @@ CATALOG_FIELDS = [
 CATALOG_COLUMNS = [name for name, _ in CATALOG_FIELDS]
 CATALOG_DDL = ", ".join(f"`{name}` {dtype}" for name, dtype in CATALOG_FIELDS)
 ARRAY_FIELDS = [name for name, dtype in CATALOG_FIELDS if dtype.startswith("array<")]
-
-# Fields a stored record must always carry.
-REQUIRED_FIELDS = ["id", "title"]
-
-FEED_ROW_DDL = ", ".join(f"`{c}` string" for c in FEED_COLUMNS)
-PRODUCT_ROWS_DDL = FEED_ROW_DDL + ", feed_day date, received_at timestamp, source_file string"

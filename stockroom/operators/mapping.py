@@ -16,7 +16,6 @@ from stockroom.functions.rules import (
     MappingConfig,
     attribute_list,
     category_cell,
-    category_code_list,
     cell,
     image_list,
     integer_text,
@@ -174,11 +173,3 @@ def catalog_columns(config: MappingConfig = DEFAULT_CONFIG) -> list[Column]:
 def catalog_record(config: MappingConfig = DEFAULT_CONFIG) -> Column:
     """The stored record of a feed row as one struct."""
     return F.struct(*catalog_columns(config))
-
-
-def category_codes(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "feed_day",
-        "productCode",
-        category_code_list(category_cell(F.col("category"), F.col("categoryGallery"))).alias("codes"),
-    )

@@ -22,7 +22,7 @@ from stockroom.functions.schema import CATALOG_COLUMNS, DEDUPE_ORDER
 from stockroom.operators.mapping import accepted, catalog_columns
 from stockroom.sources.feeds import conform_stored
 
-IN_STOCK, OUT_OF_STOCK = "IN_STOCK", "OUT_OF_STOCK"
+OUT_OF_STOCK = "OUT_OF_STOCK"
 
 
 def selection_struct(config: MappingConfig = DEFAULT_CONFIG) -> Column:

@@ -16,9 +16,10 @@ from stockroom.sources.feeds import read_table, scan_catalog, scan_categories
 
 DEFAULT_DAY = dt.date(2026, 3, 1)
 
-# Category walks already materialised in this process, by session and by the
-# identity of the category files they were computed from.
+# Category walks and resolved category cells already materialised in this
+# process, by application and by the identity of the files they came from.
 _WALKS: dict[tuple, CategoryWalk] = {}
+_RESOLVED: dict[tuple, DataFrame] = {}
 
 
 def files_fingerprint(df: DataFrame) -> tuple | None:
@@ -86,13 +87,16 @@ class CatalogData:
         return self.rows.where(F.col("feed_day") == F.lit(as_date(day)))
 
     def resolved(self, day: str | dt.date | None = None) -> DataFrame:
-        """Breadcrumbs of the category cells of one day's rows (or all), computed once."""
-        cache = self.__dict__.setdefault("_resolved", {})
+        """Breadcrumbs of the category cells of one day's rows (or all), computed once per delivery."""
         k = None if day is None else as_date(day)
-        if k not in cache:
-            rows = with_feed_columns(self.day_rows(k))
-            cache[k] = resolved_cells(rows, self.paths)
-        return cache[k]
+        nodes, rows = files_fingerprint(self.nodes), files_fingerprint(self.rows)
+        key = (self.spark.sparkContext.applicationId, nodes, rows, k) if nodes and rows else None
+        if key is None or key not in _RESOLVED:
+            resolved = resolved_cells(with_feed_columns(self.day_rows(k)), self.paths)
+            if key is None:
+                return resolved
+            _RESOLVED[key] = resolved
+        return _RESOLVED[key]
 
     def annotated(self, day: str | dt.date | None = None) -> DataFrame:
         """Feed rows (of one day, or all) with key, breadcrumbs and problem flags."""
