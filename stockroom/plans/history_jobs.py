@@ -2,11 +2,10 @@
 
 All versions of a replay come from one pass: feed rows of every day are
 reduced to one event per (day, key), the events of a key are gathered, and
-each version's record is derived from them (see ``version_states``). The
-states are written once to the shared folder; each published catalog
-version is then a filtered read of that table. This replaces six
-sequential read-merge-write cycles over the whole catalog by one shuffle on
-the key.
+each version's record is derived from them (see ``version_states``). All
+versions are then written by one job, partitioned by version, and published
+oldest first. This replaces sequential read-merge-write cycles over the
+whole catalog, one per day, by one shuffle on the key.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockroom.functions.rules import DEFAULT_CONFIG, MappingConfig
 from stockroom.operators.mapping import annotate_rows
 from stockroom.operators.merge import dedupe_stored, keyed_choices, new_records, stored_passthrough, version_states
 from stockroom.plans.context import DEFAULT_DAY, CatalogData, as_date
@@ -27,25 +27,36 @@ from stockroom.sources.catalog_store import CatalogStore
 from stockroom.sources.workspace import run_folder
 
 
+def annotated_states(
+    annotated: DataFrame,
+    stored: DataFrame,
+    days: list[dt.date],
+    config: MappingConfig = DEFAULT_CONFIG,
+    base_day: dt.date | None = None,
+) -> DataFrame:
+    """Per (version, key) states of applying the annotated rows of ``days`` in order to ``stored``."""
+    base_day = base_day or (days[0] - dt.timedelta(days=1))
+    day_new = new_records(keyed_choices(annotated, ["feed_day"], config), ["feed_day"], config)
+    return version_states(day_new, dedupe_stored(stored), days, base_day)
+
+
 def catalog_states(
     data: CatalogData, stored: DataFrame, days: list[dt.date], base_day: dt.date | None = None
 ) -> DataFrame:
-    """Per (version, key) states of applying ``days`` in order to ``stored``."""
-    base_day = base_day or (days[0] - dt.timedelta(days=1))
+    """Per (version, key) states of applying the feed ``days`` of ``data`` in order to ``stored``."""
     rows_of_days = data.rows.where(F.col("feed_day").isin(*[F.lit(d) for d in days]))
     annotated = annotate_rows(rows_of_days, data.paths, data.resolved())
-    day_new = new_records(keyed_choices(annotated, ["feed_day"], data.config), ["feed_day"], data.config)
-    return version_states(day_new, dedupe_stored(stored), days, base_day)
+    return annotated_states(annotated, stored, days, data.config, base_day)
 
 
-def replay_into_store(
-    spark: SparkSession,
-    data: CatalogData,
+def publish_days(
     store: CatalogStore,
+    annotated: DataFrame,
     stored: DataFrame,
     days: list[dt.date],
+    config: MappingConfig = DEFAULT_CONFIG,
 ) -> DataFrame | None:
-    """Apply ``days`` in order to ``stored`` and publish one version per day.
+    """Apply the annotated rows of ``days`` in order to ``stored``; publish one version per day.
 
     All versions are written by one job into a batch folder, partitioned by
     version, and the reject and malformed-size reports of all the days by
@@ -55,15 +66,15 @@ def replay_into_store(
     if not days:
         return store.read()
     batch = store.batch_path(uuid.uuid4().hex[:12])
-    states = catalog_states(data, stored, days)
-    versions = states.where((F.col("version") > 0) & F.col("rec").isNotNull()).select("version", "rec.*")
-    passthrough = stored_passthrough(stored).select(
-        F.explode(F.sequence(F.lit(1), F.lit(len(days)))).alias("version"), "rec.*"
-    )
-    versions.unionByName(passthrough).write.partitionBy("version").parquet(f"{batch}/catalog")
-    annotated = data.annotated().where(F.col("feed_day").isin(*[F.lit(d) for d in days]))
+    annotated = annotated.where(F.col("feed_day").isin(*[F.lit(d) for d in days]))
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        states = annotated_states(annotated, stored, days, config)
+        versions = states.where((F.col("version") > 0) & F.col("rec").isNotNull()).select("version", "rec.*")
+        passthrough = stored_passthrough(stored).select(
+            F.explode(F.sequence(F.lit(1), F.lit(len(days)))).alias("version"), "rec.*"
+        )
+        versions.unionByName(passthrough).write.partitionBy("version").parquet(f"{batch}/catalog")
         rejected_report(annotated).write.parquet(f"{batch}/rejected")
         malformed_report(annotated).write.parquet(f"{batch}/malformed_sizes")
     finally:
@@ -77,6 +88,17 @@ def replay_into_store(
     return store.read()
 
 
+def replay_into_store(
+    spark: SparkSession,
+    data: CatalogData,
+    store: CatalogStore,
+    stored: DataFrame,
+    days: list[dt.date],
+) -> DataFrame | None:
+    """Apply the feed ``days`` of ``data`` in order to ``stored`` and publish one version per day."""
+    return publish_days(store, data.annotated(), stored, days, data.config)
+
+
 def replay_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every daily snapshot in date order to the stored catalog."""
     data = CatalogData(spark, data_dir)

@@ -2,18 +2,21 @@
 
 Rows arrive in micro-batches of any size, in arrival order; rows of a feed
 day may arrive late, after rows of the next day. Each micro-batch is staged
-under its batch id; a batch replayed after a restart is staged again only
+under its batch id. A batch replayed after a restart is staged again only
 when its earlier write never committed (uncommitted task output stays in
-hidden temporary folders that readers skip), and nothing is ever deleted. A feed day is applied once it is complete: when the newest
-arrival time seen has passed the end of the day by the allowed lateness, or
-when the input has ended. Complete days are applied in ascending order,
-each once, and each becomes its own published catalog version, so the
-applied days are exactly the feed days of the published versions. Rows that
-arrive for a day already applied are written to a report instead.
+hidden temporary folders that readers skip); nothing is ever deleted.
+
+A feed day is applied once it is complete: when the newest arrival time
+seen has passed the end of the day by the allowed lateness, or when the
+input has ended. Complete days are applied in ascending order, each once,
+and each becomes its own published catalog version, so the applied days are
+exactly the feed days of the published versions. Days that complete
+together are applied in one pass (see ``history_jobs.publish_days``). Rows
+that arrive for a day already applied are written to a report instead.
 
 Restarting the stream with the same checkpoint location resumes from the
-last committed micro-batch; together with the idempotent staging and the
-version markers nothing is lost or applied twice.
+last committed micro-batch; together with the staging and the version
+markers nothing is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.rules import DEFAULT_CONFIG, MappingConfig
 from stockroom.operators.mapping import annotate_rows
-from stockroom.plans.refresh_jobs import apply_snapshot
+from stockroom.plans.history_jobs import publish_days
 from stockroom.sources.catalog_store import CatalogStore
 
 MICROS_PER_DAY = 86_400_000_000
@@ -97,17 +100,10 @@ class StreamingRefresh:
             days = [
                 d for d in days if horizon is not None and (d - epoch) + dt.timedelta(days=1) + self.lateness <= horizon
             ]
-        for day in days:
-            current = self.store.read()
-            rows = staged.where(F.col("feed_day") == F.lit(day)).drop("batch")
-            annotated = annotate_rows(rows, self.paths)
-            apply_snapshot(
-                annotated,
-                current if current is not None else self.initial,
-                self.store,
-                {"feed_day": day.isoformat(), "source": "stream"},
-                self.config,
-            )
+        current = self.store.read()
+        rows = staged.where(F.col("feed_day").isin(*[F.lit(d) for d in days])).drop("batch")
+        annotated = annotate_rows(rows, self.paths)
+        publish_days(self.store, annotated, current if current is not None else self.initial, days, self.config)
 
 
 def run_stream(refresh: StreamingRefresh, source: DataFrame, checkpoint_location: str) -> DataFrame | None:
