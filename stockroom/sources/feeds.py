@@ -57,17 +57,22 @@ def check_product_columns(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_product_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_product_csv(
+    spark: SparkSession, path: str, multi_line: bool = True, permissive: bool = False
+) -> DataFrame:
     """Read product CSV files by header; blanks are '' and extra columns are ignored.
 
-    Ragged records fail the read. ``multi_line`` allows quoted newlines; it
-    makes each file one task, so callers with single-line files can turn it off.
+    Ragged records fail the read unless ``permissive`` is set, in which case
+    short records are padded with '' and long ones cut (for a report of such
+    records, parse the raw lines with ``sources.delivery``). ``multi_line``
+    allows quoted newlines; it makes each file one task, so callers with
+    single-line files can turn it off.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if permissive else "FAILFAST")
         .option("inferSchema", False)
         .csv(path)
     )

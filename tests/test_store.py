@@ -108,3 +108,24 @@ def test_strict_refresh_writes_nothing_when_rows_are_rejected(spark, odd, scratc
     ).count()
     assert err.value.count == expected > 0
     assert store.latest() is None
+
+
+def test_json_catalog_round_trip(spark, sf001, scratch_dir):
+    stored = scan_catalog(read_table(spark, sf001, "catalog_snapshot"))
+    store = CatalogStore(spark, f"{scratch_dir}/catalog-json", fmt="json")
+    store.write(stored, {"feed_day": "2026-03-01"})
+    back = store.read()
+    assert back.columns == CATALOG_COLUMNS
+    assert spark_rows(back) == spark_rows(stored)
+
+
+def test_ragged_csv_fails_unless_permissive(spark, scratch_dir):
+    from stockroom.functions.schema import FEED_COLUMNS
+    from stockroom.sources.feeds import read_product_csv
+
+    with open(f"{scratch_dir}/feed.csv", "w") as fh:
+        fh.write(",".join(FEED_COLUMNS) + "\n" + "7,short\n")
+    with pytest.raises(Exception):
+        read_product_csv(spark, f"{scratch_dir}/feed.csv").collect()
+    row = read_product_csv(spark, f"{scratch_dir}/feed.csv", permissive=True).first()
+    assert row.productCode == "7" and row.summary == "short" and row.sizes == ""
