@@ -27,6 +27,10 @@ from stockroom.sources.catalog_store import CatalogStore
 from stockroom.sources.workspace import run_folder
 
 
+# Version 0's day when there is no feed day at all.
+EMPTY_BASE_DAY = dt.date(1970, 1, 1)
+
+
 def annotated_states(
     annotated: DataFrame,
     stored: DataFrame,
@@ -35,7 +39,8 @@ def annotated_states(
     base_day: dt.date | None = None,
 ) -> DataFrame:
     """Per (version, key) states of applying the annotated rows of ``days`` in order to ``stored``."""
-    base_day = base_day or (days[0] - dt.timedelta(days=1))
+    if base_day is None:
+        base_day = days[0] - dt.timedelta(days=1) if days else EMPTY_BASE_DAY
     day_new = new_records(keyed_choices(annotated, ["feed_day"], config), ["feed_day"], config)
     return version_states(day_new, dedupe_stored(stored), days, base_day)
 
@@ -103,7 +108,8 @@ def replay_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every daily snapshot in date order to the stored catalog."""
     data = CatalogData(spark, data_dir)
     store = CatalogStore(spark, run_folder(spark, "catalog"))
-    return replay_into_store(spark, data, store, data.stored, data.feed_days())
+    final = replay_into_store(spark, data, store, data.stored, data.feed_days())
+    return final if final is not None else data.stored
 
 
 def resume_refresh(spark: SparkSession, data: CatalogData, store: CatalogStore, initial: DataFrame) -> DataFrame:

@@ -141,3 +141,16 @@ def test_read_product_csv(spark, scratch_dir):
     assert row["productCode"] == "7"
     assert row["materialMain"] == 'wool, "soft"\nlined'
     assert row["summary"] == ""
+
+
+def test_empty_feed(spark, odd, scratch_dir):
+    from stockroom.plans import history_jobs
+
+    folder = f"{scratch_dir}/empty"
+    for name in ["category_nodes", "catalog_snapshot", "feed_lines"]:
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{odd}/product_rows.parquet").limit(0).write.parquet(f"{folder}/product_rows.parquet")
+    data = CatalogData(spark, folder)
+    assert spark_rows(history_jobs.replay_snapshots_job(spark, folder)) == spark_rows(data.stored)
+    assert history_jobs.availability_history_job(spark, folder).count() == 0
+    assert history_jobs.daily_catalog_counts_job(spark, folder).count() == 0
