@@ -70,12 +70,13 @@ def apply_snapshot(
     meta: dict,
     config: MappingConfig = DEFAULT_CONFIG,
     strict: bool = False,
+    extra_reports: dict[str, DataFrame] | None = None,
 ) -> RefreshResult:
     """Merge annotated feed rows into ``stored`` and publish the result in ``store``.
 
     Rejected rows are quarantined in a report next to the version (or, when
     ``strict``, make the job fail before anything is written). The version is
-    published only after the catalog and both reports were written.
+    published only after the catalog and all reports were written.
     """
     spark = annotated.sparkSession
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
@@ -88,9 +89,8 @@ def apply_snapshot(
         previous = stored if stored is not None else empty_catalog(spark)
         merged = merge_snapshot(annotated, previous, config)
         catalog = merged_catalog(merged, stored_passthrough(previous))
-        version = store.write(
-            catalog, meta, reports={"rejected": rejected, "malformed_sizes": malformed_report(annotated)}
-        )
+        reports = {"rejected": rejected, "malformed_sizes": malformed_report(annotated), **(extra_reports or {})}
+        version = store.write(catalog, meta, reports=reports)
     finally:
         annotated.unpersist()
     return RefreshResult(
