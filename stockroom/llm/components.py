@@ -11,18 +11,30 @@ from stockroom.llm.tables import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the edges (columns a, b) the smallest node that it is connected with.
 
-    Returns node and component. Every round takes the smallest label among a
-    node's neighbours and then that label's own label, so the rounds grow with
-    the logarithm of a component's width. Labels are stored between rounds.
+    Returns node and component. In each round every node joins one neighbour
+    or stays, and what has joined becomes one node of a smaller graph. Which
+    neighbour is the first changes from round to round, so that long chains
+    shrink by a share and not by one node. All tables are stored between rounds.
     """
-    both = edges.where("a <> b").select("a", "b")
-    both = stored(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
+    edges = stored(edges.where("a <> b").select("a", "b").distinct(), "links")
+    flips = F.lit(0)
+    labels = None
+    turn = 0
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        joined = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("component").alias("before"), F.least("component", "near").alias("near"))
-        further = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
-        found = stored(joined.join(further, "near").select("node", "before", F.least("near", "far").alias("component")), "labels")
-        if found.where("component < before").isEmpty():
-            return found.select("node", "component")
-        labels = found.select("node", "component")
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = F.min(F.least(F.col("a").bitwiseXOR(flips), F.col("b").bitwiseXOR(flips)))
+        joined = stored(both.groupBy(F.col("a").alias("node")).agg(first.bitwiseXOR(flips).alias("joined")), "labels")
+        if labels is None:
+            labels = joined.withColumnRenamed("joined", "label")
+        else:
+            moved = labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
+            labels = stored(moved.select("node", F.coalesce("joined", "label").alias("label")), "labels")
+        for end in ("a", "b"):
+            edges = edges.join(joined.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("joined", end)
+        edges = stored(edges.where("a <> b").distinct(), "links")
+        if edges.isEmpty():
+            break
+        turn += 1
+        flips = F.xxhash64(F.lit(turn))
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")

@@ -167,7 +167,8 @@ def verified_groups(texts: pa.Array, length: int, threshold: float) -> np.ndarra
 
 def _verified_links(docs: DataFrame, clusters: DataFrame, length: int, threshold: float) -> DataFrame:
     """Edges between documents of the same cluster (node, component) that verification connects."""
-    members = docs.join(clusters, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", F.char_length("text").alias("chars"))
+    # both sides grow with the corpus, so neither is ever sent to all tasks
+    members = docs.join(clusters.hint("merge"), F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", F.char_length("text").alias("chars"))
     members = stored(members, "cluster-texts")
     sizes = members.groupBy("component").agg(F.count("*").alias("documents"), F.sum("chars").alias("chars"))
     blocks = F.ceil(F.greatest(F.col("documents") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_CHARACTERS)).cast("int")
