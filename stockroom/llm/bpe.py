@@ -14,10 +14,12 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -63,11 +65,10 @@ class BytePairCodec:
             self.halves.setdefault(self.ids[as_bytes(a + b)], (rank, left, right))
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.tokens = {i: token for token, i in self.ids.items()} | {i: s.encode() for s, i in self.special.items()}
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            lengths.setdefault(token[-3:], set()).add(len(token))
-        #: For the last three bytes of a prefix, the lengths of tokens that end so, longest first.
-        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
+        self.suffixes = ahocorasick.Automaton()  # finds all tokens that end at each place of a word, longest first
+        for token, i in self.ids.items():
+            self.suffixes.add_word(token.decode("latin-1"), (i, len(token)))
+        self.suffixes.make_automaton()
         self.words = regex.compile(WORD_PATTERN)
         named = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_strings = regex.compile(f"({named})") if named else None
@@ -108,35 +109,30 @@ class BytePairCodec:
             else:
                 return True
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Tokens of distinct words; in sorted order a stack of states walks their trie depth first."""
-        out: dict[str, list[int]] = {}
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Packed tokens of distinct words; in sorted order a stack of states walks their trie depth first."""
+        out: dict[str, bytes] = {}
         last: list[int] = []
-        previous = b""
-        ids, lengths, stays, stable = self.ids, self.lengths, self._stays, self.stable
-        for raw, word in sorted((w.encode(), w) for w in words):
-            shared = len(os.path.commonprefix((previous, raw)))
-            del last[shared:]
-            for end in range(shared + 1, len(raw) + 1):
-                for tail in (3, 2, 1):
-                    for length in lengths.get(raw[end - tail : end], ()) if tail <= end else ():
-                        if length < tail or length > end:
-                            continue
-                        token = ids.get(raw[end - length : end])
-                        if token is None:
-                            continue
-                        pair = (last[end - length - 1] if length < end else -1, token)
-                        if stable[pair] if pair in stable else stays(*pair):
-                            break
-                    else:
-                        continue
-                    break
-                last.append(token)
-            tokens, end = [], len(raw)
+        spans: list[int] = []
+        previous = ""
+        stays, stable, tokens_ending = self._stays, self.stable, self.suffixes.iter
+        for raw, word in sorted((w.encode().decode("latin-1"), w) for w in words):
+            done = len(os.path.commonprefix((previous, raw)))
+            del last[done:], spans[done:]
+            for end, (token, length) in tokens_ending(raw):
+                if end < done:
+                    continue
+                pair = (last[end - length] if length <= end else -1, token)
+                if stable[pair] if pair in stable else stays(*pair):
+                    last.append(token)
+                    spans.append(length)
+                    done = end + 1
+            tokens, end = array("i"), len(raw)
             while end:
                 tokens.append(last[end - 1])
-                end -= len(self.tokens[last[end - 1]])
-            out[word] = tokens[::-1]
+                end -= spans[end - 1]
+            tokens.reverse()
+            out[word] = tokens.tobytes()
             previous = raw
         return out
 
@@ -153,7 +149,7 @@ class BytePairCodec:
         known.update({f"\0{s}": np.int32(i).tobytes() for s, i in self.special.items()})
         words = {chunk: self.words.findall(chunk) for chunk in chunks.difference(known)}
         new = set().union(*words.values()).difference(known)
-        known.update({word: np.array(tokens, np.int32).tobytes() for word, tokens in self.encode_words(new).items()})
+        known.update(self.encode_words(new))
         known.update({chunk: b"".join(map(known.__getitem__, split)) for chunk, split in words.items()})
 
     def encode(self, texts: Iterable[str | None], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
