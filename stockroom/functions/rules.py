@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from stockroom.functions.schema import ATTRIBUTE_TYPE, IMAGE_TYPE
 
 # Optional sign then digits: the text of an integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with at most one '.', at least one digit.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Keys of indexable attributes must match this pattern downstream.
-INDEXABLE_KEY_PATTERN = r"^[a-zA-Z0-9][a-zA-Z0-9_]*$"
+INDEXABLE_KEY_PATTERN = r"^[a-zA-Z0-9][a-zA-Z0-9_]*\z"
 
 CURRENCY = "USD"
 IMAGE_SIZE = 800

@@ -27,9 +27,6 @@ from stockroom.sources.workspace import run_folder
 
 DONE, ACTIVE, MISSING, CYCLE = "done", "active", "missing", "cycle"
 
-# Trees up to this many nodes have their walk states broadcast in each round.
-BROADCAST_NODES = 100_000
-
 
 def dedupe_categories(nodes: DataFrame) -> DataFrame:
     """One row per code (exact text): the smallest (name, super_category) wins."""
@@ -99,15 +96,11 @@ def walk_categories(tree: DataFrame, top_level: str = TOP_LEVEL_PARENT) -> Categ
         F.when(top, F.lit(DONE)).otherwise(F.lit(ACTIVE)).alias("status"),
     )
     state, active = saved(first.withColumn("status", looped(F.col("status"), F.col("visited"), F.col("nxt"))), "round-0")
-    # The walk states of a tree of bounded size are broadcast to every round's
-    # join; larger trees use a shuffle join.
-    small = active and state.count() <= BROADCAST_NODES
-
     rounds = 0
     while active:
         rounds += 1
         s = state.where(F.col("status") == ACTIVE).alias("s")
-        t = (F.broadcast(state) if small else state).alias("t")
+        t = state.alias("t")
         found = F.col("t.code").isNotNull()
         visited = F.when(found, F.concat("s.visited", "t.visited")).otherwise(F.col("s.visited"))
         nxt = F.when(found, F.col("t.nxt")).otherwise(F.col("s.nxt"))

@@ -30,23 +30,25 @@ from stockroom.functions.schema import (
     AUDIENCE_TYPE,
     CATALOG_FIELDS,
     FEED_COLUMNS,
+    NEW_LAYOUT_COLUMNS,
 )
 from stockroom.operators.hierarchy import resolve_category_cells
 from stockroom.sources.workspace import run_folder
 
 REASONS = ["bad_id", "bad_category", "bad_inventory", "bad_price"]
 
-# Resolved category cells up to this much text are broadcast to the feed rows.
-BROADCAST_BYTES = 64 * 1024 * 1024
-ROW_OVERHEAD_BYTES = 64
-
 
 def with_feed_columns(rows: DataFrame) -> DataFrame:
-    """Add any configured feed column a source lacks as null (old file layouts)."""
+    """The rows with the columns that files in the older layout lack, as null.
+
+    Any other missing feed column raises: a feed without its product codes
+    must not pass for one that lists no products.
+    """
     missing = [c for c in FEED_COLUMNS if c not in rows.columns]
-    for c in missing:
-        rows = rows.withColumn(c, F.lit(None).cast("string"))
-    return rows
+    required = [c for c in missing if c not in NEW_LAYOUT_COLUMNS]
+    if required:
+        raise ValueError(f"the feed lacks the columns {', '.join(required)}")
+    return rows.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else rows
 
 
 def quantity() -> Column:
@@ -74,21 +76,14 @@ def availability_fields() -> dict[str, Column]:
 def resolved_cells(rows: DataFrame, paths: DataFrame) -> DataFrame:
     """Breadcrumbs of every distinct category cell of ``rows``, ready to join on ``cell``.
 
-    The table is written to the shared checkpoint folder, then measured: when
-    its text fits the broadcast budget it is marked for a broadcast join, so
-    the wide feed rows are joined where they lie; beyond the budget the join
-    is a sort-merge join whose skewed cells adaptive execution splits.
+    The table is written to the shared checkpoint folder, so that Spark knows
+    its size when it chooses how to join the wide feed rows with it.
     """
     spark = rows.sparkSession
     cells = rows.select(category_cell(F.col("category"), F.col("categoryGallery")).alias("cell")).distinct()
     folder = run_folder(spark, "category-cells")
     resolve_category_cells(cells, paths).write.parquet(folder)
-    resolved = spark.read.parquet(folder)
-    text = F.length("cell") + F.coalesce(
-        F.aggregate("categories", F.lit(0), lambda acc, x: acc + F.length(x)), F.lit(0)
-    )
-    size = resolved.agg(F.sum(text + F.lit(ROW_OVERHEAD_BYTES))).first()[0] or 0
-    return F.broadcast(resolved) if size <= BROADCAST_BYTES else resolved
+    return spark.read.parquet(folder)
 
 
 def annotate_rows(rows: DataFrame, paths: DataFrame, resolved: DataFrame | None = None) -> DataFrame:

@@ -16,27 +16,6 @@ from stockroom.sources.feeds import read_table, scan_catalog, scan_categories
 
 DEFAULT_DAY = dt.date(2026, 3, 1)
 
-# Category walks and resolved category cells already materialised in this
-# process, by application and by the identity of the files they came from.
-_WALKS: dict[tuple, CategoryWalk] = {}
-_RESOLVED: dict[tuple, DataFrame] = {}
-
-
-def files_fingerprint(df: DataFrame) -> tuple | None:
-    """Paths, sizes and modification times of the files behind ``df``, or None."""
-    files = sorted(df.inputFiles())
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(out)
-
 
 def as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
@@ -49,6 +28,7 @@ class CatalogData:
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
+        self._resolved: dict[dt.date | None, DataFrame] = {}
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -68,14 +48,8 @@ class CatalogData:
 
     @cached_property
     def walk(self) -> CategoryWalk:
-        """The category tree walked once per delivered tree and reused by later jobs."""
-        fingerprint = files_fingerprint(self.nodes)
-        if fingerprint is None:
-            return walk_categories(dedupe_categories(self.nodes))
-        key = (self.spark.sparkContext.applicationId, fingerprint)
-        if key not in _WALKS:
-            _WALKS[key] = walk_categories(dedupe_categories(self.nodes))
-        return _WALKS[key]
+        """The category tree, walked once for all jobs on this object."""
+        return walk_categories(dedupe_categories(self.nodes))
 
     @cached_property
     def paths(self) -> DataFrame:
@@ -87,16 +61,11 @@ class CatalogData:
         return self.rows.where(F.col("feed_day") == F.lit(as_date(day)))
 
     def resolved(self, day: str | dt.date | None = None) -> DataFrame:
-        """Breadcrumbs of the category cells of one day's rows (or all), computed once per delivery."""
+        """Breadcrumbs of the category cells of one day's rows (or all), computed once for each."""
         k = None if day is None else as_date(day)
-        nodes, rows = files_fingerprint(self.nodes), files_fingerprint(self.rows)
-        key = (self.spark.sparkContext.applicationId, nodes, rows, k) if nodes and rows else None
-        if key is None or key not in _RESOLVED:
-            resolved = resolved_cells(with_feed_columns(self.day_rows(k)), self.paths)
-            if key is None:
-                return resolved
-            _RESOLVED[key] = resolved
-        return _RESOLVED[key]
+        if k not in self._resolved:
+            self._resolved[k] = resolved_cells(with_feed_columns(self.day_rows(k)), self.paths)
+        return self._resolved[k]
 
     def annotated(self, day: str | dt.date | None = None) -> DataFrame:
         """Feed rows (of one day, or all) with key, breadcrumbs and problem flags."""

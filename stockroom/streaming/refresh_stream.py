@@ -6,13 +6,12 @@ under its batch id. A batch replayed after a restart is staged again only
 when its earlier write never committed (uncommitted task output stays in
 hidden temporary folders that readers skip); nothing is ever deleted.
 
-A feed day is applied once it is complete: when the newest arrival time
-seen has passed the end of the day by the allowed lateness, or when the
-input has ended. Complete days are applied in ascending order, each once,
-and each becomes its own published catalog version, so the applied days are
-exactly the feed days of the published versions. Days that complete
-together are applied in one pass (see ``history_jobs.publish_days``). Rows
-that arrive for a day already applied are written to a report instead.
+Feed days are applied when the input has ended, so the catalog does not
+depend on the order in which files or rows arrive. A caller that reads an
+endless stream says when days are complete, with ``apply_days``. Days are
+applied in ascending order, each once, and each becomes its own published
+catalog version (see ``history_jobs.publish_days``). Rows that a later run
+receives for a day already applied are also written to a report.
 
 Restarting the stream with the same checkpoint location resumes from the
 last committed micro-batch; together with the staging and the version
@@ -32,8 +31,6 @@ from stockroom.operators.mapping import annotate_rows
 from stockroom.plans.history_jobs import publish_days
 from stockroom.sources.catalog_store import CatalogStore
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 @dataclass
 class StreamingRefresh:
@@ -44,7 +41,6 @@ class StreamingRefresh:
     paths: DataFrame
     initial: DataFrame
     work_dir: str
-    lateness: dt.timedelta = dt.timedelta(days=3)
     config: MappingConfig = DEFAULT_CONFIG
 
     @property
@@ -76,30 +72,24 @@ class StreamingRefresh:
             df.write.mode("append").parquet(path)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage one micro-batch and apply every feed day that became complete."""
+        """Stage one micro-batch."""
         applied = self._applied_through()
         if applied is not None:
             self._stage(batch.where(F.col("feed_day") <= F.lit(applied)), f"{self.late_report}/batch={batch_id}")
         self._stage(batch, f"{self.staging}/batch={batch_id}")
-        self.apply_complete_days(batch.schema, final=False)
 
-    def apply_complete_days(self, schema, final: bool) -> None:
+    def apply_days(self, schema, through: dt.date | None = None) -> None:
+        """Apply all staged days not applied yet, or those up to ``through``."""
         staged = self._staged(schema)
         if staged is None:
             return
         applied = self._applied_through()
         pending = staged if applied is None else staged.where(F.col("feed_day") > F.lit(applied))
-        stats = pending.groupBy("feed_day").agg(F.count(F.lit(1)).alias("n"))
-        days = [r["feed_day"] for r in stats.orderBy("feed_day").collect()]
+        if through is not None:
+            pending = pending.where(F.col("feed_day") <= F.lit(through))
+        days = [r["feed_day"] for r in pending.select("feed_day").distinct().orderBy("feed_day").collect()]
         if not days:
             return
-        if not final:
-            newest = staged.agg(F.max(F.unix_micros("received_at")).alias("t")).first()["t"]
-            horizon = dt.timedelta(microseconds=newest) if newest is not None else None
-            epoch = dt.date(1970, 1, 1)
-            days = [
-                d for d in days if horizon is not None and (d - epoch) + dt.timedelta(days=1) + self.lateness <= horizon
-            ]
         current = self.store.read()
         rows = staged.where(F.col("feed_day").isin(*[F.lit(d) for d in days])).drop("batch")
         annotated = annotate_rows(rows, self.paths)
@@ -114,7 +104,7 @@ def run_stream(refresh: StreamingRefresh, source: DataFrame, checkpoint_location
     writer = source.writeStream.foreachBatch(refresh.handle_batch).option("checkpointLocation", checkpoint_location)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    refresh.apply_complete_days(source.schema, final=True)
+    refresh.apply_days(source.schema)
     return refresh.store.read()
 
 

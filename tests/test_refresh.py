@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from stockroom.functions.schema import FEED_COLUMNS, NEW_LAYOUT_COLUMNS
+from stockroom.operators.mapping import with_feed_columns
 from stockroom.operators.merge import merged_catalog, stored_passthrough
-from stockroom.plans.context import CatalogData
+from stockroom.plans.context import DEFAULT_DAY, CatalogData
 from stockroom.plans.history_jobs import catalog_states, replay_into_store
-from stockroom.plans.refresh_jobs import merge_snapshot, refresh_counts_job
+from stockroom.plans.refresh_jobs import merge_snapshot, refresh_counts_job, refresh_store
 from stockroom.sources.catalog_store import CatalogStore
 from stockroom.streaming.refresh_stream import StreamingRefresh, run_stream, stream_source
 from tests.helpers import spark_rows
@@ -80,7 +83,7 @@ def test_merge_rule(spark, sf001):
 
 def test_stream_equals_replay(spark, odd, scratch_dir):
     data = CatalogData(spark, odd)
-    # the rows are delivered as several files in arrival order, one per micro-batch
+    # the rows are delivered as several files, the last arrivals first, one per micro-batch
     source_dir = f"{scratch_dir}/arrivals"
     ordered = data.rows.withColumn("slot", F.floor(F.unix_seconds("received_at") / F.lit(43200)))
     ordered.repartition("slot").write.partitionBy("slot").parquet(source_dir)
@@ -88,13 +91,30 @@ def test_stream_equals_replay(spark, odd, scratch_dir):
         f for f in spark.read.parquet(source_dir).inputFiles()
     )
     flat_dir = f"{scratch_dir}/flat"
-    for i, f in enumerate(files):
+    for i, f in enumerate(reversed(files)):
         spark.read.parquet(f).write.parquet(f"{flat_dir}/part={i:04d}")
     refresh_state = StreamingRefresh(spark, CatalogStore(spark, f"{scratch_dir}/catalog"), data.paths, data.stored, f"{scratch_dir}/work")
     source = stream_source(spark, f"{flat_dir}/*/*.parquet", data.rows.schema, max_files_per_trigger=1)
     streamed = run_stream(refresh_state, source, f"{scratch_dir}/checkpoint")
-    expected = sequential(spark, data)[-1]
-    assert spark_rows(streamed) == spark_rows(expected)
+    expected = [spark_rows(catalog) for catalog in sequential(spark, data)]
+    assert spark_rows(streamed) == expected[-1]
+    store = refresh_state.store
+    assert [spark_rows(store.read(version)) for version in store.versions()] == expected
+
+
+def test_feed_without_a_required_column_changes_nothing(spark, odd, scratch_dir):
+    data, store = CatalogData(spark, odd), CatalogStore(spark, f"{scratch_dir}/catalog")
+    store.write(data.stored, {"feed_day": "2026-02-28"})
+    rows = data.rows
+    for column in FEED_COLUMNS:
+        lacking = CatalogData(spark, odd)
+        lacking.rows = rows.drop(column)
+        if column in NEW_LAYOUT_COLUMNS:
+            assert column in with_feed_columns(lacking.rows).columns
+            continue
+        with pytest.raises(ValueError, match=column):
+            refresh_store(spark, lacking, store, DEFAULT_DAY)
+    assert [v.feed_day for v in store.versions()] == ["2026-02-28"]
 
 
 def test_stream_survives_stop_and_restart(spark, odd, scratch_dir):

@@ -26,7 +26,7 @@ def one_column(spark, values, name="v"):
 
 def test_merge_key(spark):
     cases = {
-        "007": 7, "7": 7, " 7": 7, "+7": 7, "-7": -7, "": None, "SKU-12": None, "12.0": None,
+        "007": 7, "7": 7, " 7": 7, "+7": 7, "-7": -7, "": None, "SKU-12": None, "12.0": None, "12\n": None, "12\r\n": None,
         "1 2": None, "12345678901234567890": None, "9223372036854775807": 9223372036854775807, None: None,
     }
     df = one_column(spark, list(cases)).select("v", merge_key(F.col("v")).alias("k"))
@@ -37,6 +37,7 @@ def test_decimal_text(spark):
     cases = {
         "49.999": (49.999, False), "-5.00": (-5.0, False), "": (None, False), "n/a": (None, True),
         "$12.00": (None, True), "1,234.00": (None, True), " 5": (None, True), "5.": (5.0, False), ".5": (0.5, False),
+        "12.5\n": (None, True),
     }
     df = one_column(spark, list(cases)).select(
         "v", decimal_text(F.col("v")).alias("d"), is_bad_decimal(F.col("v")).alias("bad")

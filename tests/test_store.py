@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.schema import CATALOG_COLUMNS
-from stockroom.sources.catalog_store import CatalogReadError, CatalogStore
+from stockroom.sources.catalog_store import CatalogStore
 from stockroom.sources.feeds import read_table, scan_catalog
 from tests.helpers import spark_rows
 
@@ -62,10 +62,21 @@ def test_unreadable_catalog_raises(spark, scratch_dir):
     with open(f"{folder}/_PUBLISHED", "w") as fh:
         fh.write('{"feed_day": "2026-03-01"}')
     # an existing but broken catalog is never taken for a first load
-    with pytest.raises((CatalogReadError, Exception)):
-        catalog = store.read()
-        assert catalog is not None
-        catalog.collect()
+    with pytest.raises(Exception) as error:
+        store.read().collect()
+    assert not isinstance(error.value, AttributeError)
+
+
+@pytest.mark.parametrize("marker", ["", '{"feed_day": "2026-0'])
+def test_marker_cut_off_publishes_nothing(spark, sf001, scratch_dir, marker):
+    store = CatalogStore(spark, f"{scratch_dir}/catalog")
+    stored = scan_catalog(read_table(spark, sf001, "catalog_snapshot")).limit(5)
+    store.write(stored, {"feed_day": "2026-03-01"})
+    folder = f"{scratch_dir}/catalog/{store.folder(2)}"
+    os.makedirs(folder)
+    with open(f"{folder}/_PUBLISHED", "w") as file:
+        file.write(marker)
+    assert store.latest().feed_day == "2026-03-01" and store.read().count() == 5
 
 
 def test_null_required_field_fails(spark):
