@@ -17,6 +17,23 @@ from stockroom.sources.feeds import read_table, scan_catalog, scan_categories
 DEFAULT_DAY = dt.date(2026, 3, 1)
 
 
+# Walks of the category trees delivered so far in this process. A tree is a
+# small table of few files, so looking at their state costs little.
+_WALKS: dict[tuple, CategoryWalk] = {}
+
+
+def file_states(df: DataFrame) -> tuple[tuple[str, int, int] | None, ...]:
+    """Path, size and modification time of each file behind a table, None for one that is gone."""
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    states = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        files = path.getFileSystem(conf)
+        status = files.getFileStatus(path) if files.exists(path) else None
+        states.append(status and (name, status.getLen(), status.getModificationTime()))
+    return tuple(states)
+
+
 def as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
@@ -48,8 +65,11 @@ class CatalogData:
 
     @cached_property
     def walk(self) -> CategoryWalk:
-        """The category tree, walked once for all jobs on this object."""
-        return walk_categories(dedupe_categories(self.nodes))
+        """The category tree, walked once for each delivery while the stored walk is there."""
+        key = (self.spark.sparkContext.applicationId, file_states(self.nodes))
+        if not key[1] or key not in _WALKS or None in file_states(_WALKS[key].state):
+            _WALKS[key] = walk_categories(dedupe_categories(self.nodes))
+        return _WALKS[key]
 
     @cached_property
     def paths(self) -> DataFrame:
