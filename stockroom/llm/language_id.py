@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.tables import table
 from stockroom.llm.words import ALPHANUMERIC, mix, text_blocks
 
-#: Texts of each language that the model is fitted on, at most, and their total length in bytes per task block.
+#: Texts of each language that the model is fitted on, at most.
 SAMPLE_TEXTS = 400
 DIMENSIONS = 4096
 CENTROIDS = 4
