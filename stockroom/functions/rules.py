@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockroom.functions.schema import ATTRIBUTE_TYPE, IMAGE_TYPE
+from stockroom.functions.schema import ATTRIBUTE_TYPE, FEED_COLUMNS, IMAGE_TYPE
 
 # Optional sign then digits: the text of an integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -32,7 +32,10 @@ ONE_SIZE = "One Size"
 class MappingConfig:
     """Which feed columns become tags, attributes and materials.
 
-    The defaults are the shipped configuration of the catalog loader.
+    The defaults are the shipped configuration of the catalog loader. Columns
+    beyond the feed's own may be named too. ``tie_order`` says in which order
+    they choose between records that are equal in every feed column; those it
+    leaves out follow in the order of their use.
     """
 
     tags: tuple[str, ...] = ("prod_categ",)
@@ -48,6 +51,7 @@ class MappingConfig:
     indexable: frozenset[str] = field(default_factory=lambda: frozenset({"sap_silhouette", "sap_upper"}))
     searchable: frozenset[str] = field(default_factory=lambda: frozenset({"sap_upper"}))
     materials: tuple[str, ...] = ("materialMain",)
+    tie_order: tuple[str, ...] = ()
 
     @property
     def profiled_columns(self) -> list[str]:
@@ -58,6 +62,11 @@ class MappingConfig:
                 seen.append(name)
         return seen
 
+    @property
+    def extra_columns(self) -> list[str]:
+        """The configured columns that the feed itself does not have, each once."""
+        return [c for c in dict.fromkeys((*self.tie_order, *self.profiled_columns)) if c not in FEED_COLUMNS]
+
 
 DEFAULT_CONFIG = MappingConfig()
 

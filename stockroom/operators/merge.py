@@ -34,7 +34,7 @@ def selection_struct(config: MappingConfig = DEFAULT_CONFIG) -> Column:
     """
     nulls = F.struct(*[F.col(c).isNull().alias(c) for c in config.profiled_columns])
     return F.struct(
-        *[cell(c).alias(c) for c in DEDUPE_ORDER],
+        *[cell(c).alias(c) for c in (*DEDUPE_ORDER, *config.extra_columns)],
         nulls.alias("nulls"),
         F.col("categories"),
     )
