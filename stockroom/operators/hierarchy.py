@@ -122,28 +122,52 @@ def category_paths(nodes: DataFrame) -> DataFrame:
     return walk_categories(dedupe_categories(nodes)).paths()
 
 
-def resolve_category_cells(cells: DataFrame, paths: DataFrame) -> DataFrame:
+def resolve_category_cells(cells: DataFrame, paths: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Resolve distinct category cells into breadcrumb lists.
 
     ``cells`` has one column ``cell``. Each cell is split into codes, every
     code is looked up by exact text, and the breadcrumbs are put back in
     listed order. A cell resolves only when every code has a path; '' codes
     and codes with spaces never resolve. Working on distinct cells keeps the
-    wide product rows out of the regrouping.
+    wide product rows out of the regrouping. Columns named in ``by`` tell
+    several trees apart; both tables have them.
     """
-    exploded = cells.select("cell", F.posexplode(category_code_list(F.col("cell"))).alias("pos", "code"))
-    joined = exploded.join(paths.select("code", "path"), "code", "left")
+    exploded = cells.select(*by, "cell", F.posexplode(category_code_list(F.col("cell"))).alias("pos", "code"))
+    joined = exploded.join(paths.select(*by, "code", "path"), [*by, "code"], "left")
     piece_ok = F.col("path").isNotNull() & (F.col("code") != "") & ~F.col("code").contains(" ")
-    grouped = joined.groupBy("cell").agg(
+    grouped = joined.groupBy(*by, "cell").agg(
         F.sort_array(F.collect_list(F.struct("pos", "path"))).alias("items"),
         F.bool_and(piece_ok).alias("resolved"),
     )
     return grouped.select(
+        *by,
         "cell",
         F.when(F.col("resolved"), F.transform("items", lambda x: x["path"])).alias("categories"),
     )
 
 
+def walk_daily_trees(trees: DataFrame) -> DataFrame:
+    """(feed_day, code, visited, path) of every node of each day's tree, all trees walked at once.
+
+    ``trees`` has one row per feed_day and code. ``visited`` holds the codes
+    from the node upward; ``path`` is null when the walk breaks off or cycles.
+    """
+
+    def dated(code: str) -> Column:
+        return F.concat_ws("/", F.date_format("feed_day", "yyyy-MM-dd"), code)
+
+    parent = F.when(F.col("super_category") == TOP_LEVEL_PARENT, F.lit(TOP_LEVEL_PARENT)).otherwise(dated("super_category"))
+    walk = walk_categories(trees.select(dated("code").alias("code"), "name", parent.alias("super_category")))
+    undated = len("yyyy-MM-dd/") + 1
+    found = walk.paths().join(walk.state.select("code", "visited"), "code")
+    return found.select(
+        F.to_date(F.substring("code", 1, undated - 2)).alias("feed_day"),
+        F.expr(f"substring(code, {undated})").alias("code"),
+        F.expr(f"transform(visited, v -> substring(v, {undated}))").alias("visited"),
+        "path",
+    )
+
+
 def category_tree_issues(nodes: DataFrame, walk: CategoryWalk | None = None) -> DataFrame:
     """Every defect of the delivered tree, one row per (code, issue); root '1' exempt."""
     raw = scan_categories(nodes)

@@ -76,13 +76,16 @@ def availability_fields() -> dict[str, Column]:
 def resolved_cells(rows: DataFrame, paths: DataFrame) -> DataFrame:
     """Breadcrumbs of every distinct category cell of ``rows``, ready to join on ``cell``.
 
+    Where ``paths`` has a ``feed_day``, each row's codes resolve in the tree of its own day.
+
     The table is written to the shared checkpoint folder, so that Spark knows
     its size when it chooses how to join the wide feed rows with it.
     """
     spark = rows.sparkSession
-    cells = rows.select(category_cell(F.col("category"), F.col("categoryGallery")).alias("cell")).distinct()
+    by = ("feed_day",) if "feed_day" in paths.columns else ()
+    cells = rows.select(*by, category_cell(F.col("category"), F.col("categoryGallery")).alias("cell")).distinct()
     folder = run_folder(spark, "category-cells")
-    resolve_category_cells(cells, paths).write.parquet(folder)
+    resolve_category_cells(cells, paths, by).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -96,7 +99,7 @@ def annotate_rows(rows: DataFrame, paths: DataFrame, resolved: DataFrame | None
     rows = with_feed_columns(rows).withColumn("cell", category_cell(F.col("category"), F.col("categoryGallery")))
     if resolved is None:
         resolved = resolved_cells(rows, paths)
-    joined = rows.join(resolved, "cell", "left")
+    joined = rows.join(resolved, [c for c in resolved.columns if c != "categories"], "left")
     _, malformed = size_parts(F.col("sizes"))
     return joined.select(
         *[F.col(c) for c in rows.columns if c != "cell"],

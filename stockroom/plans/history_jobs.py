@@ -112,6 +112,22 @@ def replay_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return final if final is not None else data.stored
 
 
+def undo_feed_day(
+    spark: SparkSession, data: CatalogData, store: CatalogStore, before: DataFrame, day: str | dt.date
+) -> DataFrame:
+    """Publish the catalog as if ``day`` had never been applied.
+
+    ``before`` is the catalog as it stood before that day. The later days are
+    applied to it again, each as a new version; versions that are already
+    published stay as they are, and the newest of them is current until all
+    new ones are written.
+    """
+    later = [d for d in data.feed_days() if d > as_date(day)]
+    if later:
+        return replay_into_store(spark, data, store, before, later)
+    return store.read(store.write(before, {"undone": as_date(day).isoformat()}))
+
+
 def resume_refresh(spark: SparkSession, data: CatalogData, store: CatalogStore, initial: DataFrame) -> DataFrame:
     """Continue a stopped daily refresh from the newest published version.
 
