@@ -24,6 +24,7 @@ from stockroom.operators.merge import (
     merged_catalog,
     new_records,
     selection_struct,
+    stored_keyed,
     stored_passthrough,
 )
 from stockroom.plans.context import DEFAULT_DAY, CatalogData, as_date
@@ -156,14 +157,17 @@ def _merge(spark: SparkSession, data_dir: str, day: str | dt.date) -> tuple[Cata
 
 
 def align_snapshots_job(spark: SparkSession, data_dir: str, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
-    """Which side of the merge each stored or new key is on."""
-    _, merged = _merge(spark, data_dir, day)
-    change = F.col("change")
-    return merged.where(change.isNotNull()).select(
+    """Which side of the merge each stored or new key is on; only keys are moved, no records."""
+    data = CatalogData(spark, data_dir)
+    fed = data.annotated(as_date(day)).groupBy("key").agg(F.max(accepted()).alias("in_new"))
+    stored = stored_keyed(data.stored).select("key", F.lit(True).alias("in_stored")).distinct()
+    both = stored.where("key is not null").join(fed.where("key is not null"), "key", "full")
+    in_stored, in_new = (F.coalesce(c, F.lit(False)) for c in ("in_stored", "in_new"))
+    return both.where(in_stored | in_new).select(
         "key",
-        F.col("stored").isNotNull().alias("in_stored"),
-        change.isin("insert", "replace").alias("in_new"),
-        (change == "keep").alias("seen_only"),
+        in_stored.alias("in_stored"),
+        in_new.alias("in_new"),
+        (F.col("in_new").isNotNull() & ~in_new).alias("seen_only"),
     )
 
 
