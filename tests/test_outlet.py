@@ -6,12 +6,16 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import duckdb
+import pandas as pd
 import pytest
 
+from stockroom.functions.schema import CATEGORY_COLUMNS, FEED_COLUMNS
 from stockroom.plans import outlet_jobs
 from stockroom.plans.category_jobs import CATEGORY_PATHS_SQL
+from stockroom.plans.file_jobs import load_delivery_job
 from stockroom.plans.refresh_jobs import refresh_catalog_sql
 from tests.helpers import assert_same_rows, normalize, spark_rows
+from tests.test_delivery import brute_force
 
 DAYS = [dt.date(2026, 4, d) for d in range(1, 5)]
 
@@ -139,3 +143,36 @@ def test_catalog_without_one_day(spark, sf001, outlet, undone):
             stored = f"FROM after_{day.day}"
     expected = Counter(tuple(normalize(v) for v in row) for row in outlet.con.execute(stored).fetchall())
     assert_same_rows(spark_rows(outlet_jobs.undo_feed_day_job(spark, sf001, undone)), expected)
+
+
+def test_delivery_with_columns_of_its_own(spark, sf001, outlet):
+    lines = outlet.con.execute(f"FROM read_parquet('{sf001}/outlet_lines.parquet')")
+    places = [[d[0] for d in lines.description].index(c) for c in ("file_name", "line_no", "line")]
+    rows = [tuple(row[i] for i in places) for row in lines.fetchall()]
+    own = ["brand", "season", "colour"]
+    nodes, _ = brute_force([r for r in rows if r[0].startswith("categories")], CATEGORY_COLUMNS)
+    records, _ = brute_force([r for r in rows if not r[0].startswith("categories")], [*FEED_COLUMNS, *own])
+    day = dt.date(2026, 4, 5)
+    parsed = pd.DataFrame([[*r[2:], r[0], day] for r in records.elements()], columns=[*FEED_COLUMNS, *own, "source_file", "feed_day"])
+    parsed["received_at"] = pd.NaT
+    con = duckdb.connect()
+    con.register("product_rows", parsed)
+    con.register("category_nodes", pd.DataFrame([r[2:] for r in nodes.elements()], columns=CATEGORY_COLUMNS))
+    con.execute(f"CREATE VIEW catalog_snapshot AS FROM read_parquet('{sf001}/outlet_catalog.parquet')")
+    expected = con.execute(refresh_catalog_sql(CATEGORY_PATHS_SQL, day=str(day)))
+    configured = {"tags", "attributes", "materials"}
+    shared = [i for i, d in enumerate(expected.description) if d[0] not in configured]
+    loaded = load_delivery_job(spark, sf001).collect()
+    assert_same_rows(
+        Counter(tuple(normalize(row[i]) for i in shared) for row in loaded),
+        Counter(tuple(normalize(row[i]) for i in shared) for row in expected.fetchall()),
+    )
+    con.execute(f"CREATE OR REPLACE VIEW catalog_snapshot AS FROM read_parquet('{sf001}/outlet_catalog.parquet') WHERE false")
+    accepted = {r[0] for r in con.execute(f"SELECT id FROM ({refresh_catalog_sql(CATEGORY_PATHS_SQL, day=str(day))})").fetchall()}
+    single = parsed[~parsed.productCode.str.lstrip("0").duplicated(keep=False)].set_index("productCode")
+    fed = [(r, single.loc[r.id]) for r in loaded if r.id in single.index and r.id in accepted]
+    assert len(fed) > 100
+    for record, cells in fed:
+        assert record.tags == [cells[c] for c in ("season", "prod_categ") if cells[c]]
+        assert record.materials == [cells[c] for c in ("materialMain", "materialUpper") if cells[c]]
+        assert [(a.key, a.value.text) for a in record.attributes] == [(c, [cells[c]]) for c in ("brand", "colour", "sap_upper", "materialMain") if cells[c]]
