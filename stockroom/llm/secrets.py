@@ -4,6 +4,8 @@ Candidates are found with regular expressions. What tells a live credential
 from an example is its spread over the corpus: a value that many owners have
 was copied from documentation, while one that a single owner has and that
 looks random is likely live. Only hashes of values are shuffled and compared.
+A private key reaches from its header to its footer, or as far as its body goes
+where the footer is missing. Line breaks do not tell keys apart.
 
 All of it is DataFrame code. Null texts count as empty. A row without an owner
 or repository adds nothing to a value's spread. Positions count code points,
@@ -17,6 +19,14 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.tables import stored, table
 
+#: The part of a private key after its header: all up to the footer, or else encryption headers and
+#: long base64 runs, with a shorter last one where the text ends. Line breaks may be escaped.
+#: Possessive groups keep the match of a long key from using the stack.
+_BREAKS = r"(?:\s|\\[nr])*+"
+_KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAKS}(?:(?:Proc-Type|DEK-Info):\x20*+[^\s\\]++|[A-Za-z0-9+/]{{16,}}+=*+))*+(?:{_BREAKS}[A-Za-z0-9+/]++=*+\s*+\z)?+)"
+)
 #: Each kind's pattern, in the order in which spans with the same start are listed. The lengths
 #: of access keys and hexadecimal runs are part of the pattern, which finds the same as a check
 #: afterwards. The length of an assigned value is not: a short value still ends the search there.
@@ -24,7 +34,7 @@ PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "issued": r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    "issued": r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY,
 }
 ASSIGNED_CHARACTERS = 12
 #: Owners from which on a value counts as a copied example.
@@ -48,6 +58,8 @@ def _matches(text: Column, kind: str) -> Column:
         begin = seen["at"] + step["gap"]
         end = begin + F.char_length(step["match"])
         value = F.regexp_extract(step["match"], pattern, 1) if kind == "assign" else step["match"]
+        if kind == "issued":
+            value = F.regexp_replace(value, r"\s+|\\[nr]", "")
         order = list(PATTERNS).index(kind)
         span = F.struct(begin.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
