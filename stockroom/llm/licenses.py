@@ -8,6 +8,11 @@ paragraph of a held-out sample reaches; below it the paragraph stays unknown.
 A prediction is confirmed when most word pairs of one of the family's notices
 occur in the paragraph.
 
+Notices are often wrapped. So passages of a notice's length that hold most of its
+word pairs are found over line breaks too, and classified like a paragraph. One
+that is predicted to be of the notice's family is reported at its first line, in
+place of unconfirmed predictions for its single lines.
+
 Null and empty texts have no paragraphs and no notices. A very long paragraph
 is classified as a whole.
 """
@@ -15,6 +20,7 @@ is classified as a whole.
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -77,7 +83,7 @@ class Classifier(NamedTuple):
     weights: np.ndarray  # a row for each slot
     intercepts: np.ndarray
     least: float
-    notices: list[tuple[int, np.ndarray]]  # class and word pairs of each notice
+    notices: list[tuple[int, np.ndarray, int]]  # class, word pairs and number of words of each notice
 
 
 def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +101,50 @@ def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(DIMENSIONS)).astype(np.int64), np.concatenate([owner, owner[:-1][together]])
 
 
+def _passages(words: Words, texts: np.ndarray, notices: list[tuple[int, np.ndarray, int]]) -> Iterator[tuple[int, int, int]]:
+    """Class, first word and end of all passages that hold most word pairs of a notice, whatever their lines.
+
+    ``texts`` has the text of each line. Of overlapping passages the one with most pairs counts.
+    """
+    pairs = run_hashes(words.hashes, 2)
+    last_lines = np.flatnonzero(np.diff(texts, append=-1))
+    text_ends = words.first[last_lines + 1]
+    likely = np.zeros(1 << 16, bool)
+    for _, known, _ in notices:
+        likely[(known & np.uint64(0xFFFF)).astype(int)] = True
+    some = np.flatnonzero(likely[(pairs & np.uint64(0xFFFF)).astype(int)])
+    for kind, known, length in notices:
+        hits = some[np.isin(pairs[some], known)]
+        ends = np.minimum(hits + length, text_ends[np.searchsorted(text_ends, hits, "right")])
+        counts = np.searchsorted(hits, ends - 1) - np.arange(len(hits))
+        starts = np.flatnonzero(counts >= CONFIRMED_SHARE * len(known))
+        at = 0
+        while at < len(starts):
+            rivals = starts[at : np.searchsorted(hits[starts], ends[starts[at]])]
+            ranked = rivals[np.argsort(-counts[rivals], kind="stable")].tolist()
+            best = next((k for k in ranked if _shared(pairs[hits[k] : ends[k] - 1], known) >= CONFIRMED_SHARE), None)
+            if best is None:
+                at += len(rivals)
+            else:
+                yield kind, int(hits[best]), int(ends[best])
+                at = int(np.searchsorted(hits[starts], ends[best]))
+
+
+def _lines(words: Words, start: int, end: int) -> range:
+    """The lines that the words from start to end touch."""
+    a, b = np.searchsorted(words.first, [start, end - 1], "right").tolist()
+    return range(a - 1, b)
+
+
+def _other_lines(text: str, notices: list[tuple[int, np.ndarray, int]]) -> list[str]:
+    """The lines of a text that belong to no passage of a notice."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    cuts, texts = _paragraphs(data, np.array([0, len(data)]))
+    words = split_words(data, cuts, ALPHANUMERIC)
+    taken = {line for _, start, end in _passages(words, texts, notices) for line in _lines(words, start, end)}
+    return [p for k, p in enumerate(text.split("\n")) if p.strip() and k not in taken]
+
+
 def _vector(paragraph: str) -> Vectors:
     data = np.frombuffer(paragraph.encode(), np.uint8)
     slots, _ = _slots(split_words(data, np.array([0, len(data)]), ALPHANUMERIC))
@@ -114,9 +164,10 @@ def learn_notices(docs: DataFrame) -> Classifier:
     spark = docs.sparkSession
     sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
     chance = random.Random(3)
-    others = [p for row in sample.toLocalIterator() for p in row["text"].split("\n") if p.strip()]
-    model = Classifier(["", *NOTICES], np.zeros((DIMENSIONS, len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1), 0.0, [(k, _pairs(n)) for k, family in enumerate(NOTICES, 1) for n in NOTICES[family]])
-    others = [p for p in others if not any(_shared(_pairs(p), pairs) >= CONFIRMED_SHARE for _, pairs in model.notices)] or ["text"]
+    notices = [(k, _pairs(n), len(_hashes(n))) for k, family in enumerate(NOTICES, 1) for n in NOTICES[family]]
+    others = [p for row in sample.toLocalIterator() for p in _other_lines(row["text"], notices)]
+    model = Classifier(["", *NOTICES], np.zeros((DIMENSIONS, len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1), 0.0, notices)
+    others = [p for p in others if not any(_shared(_pairs(p), pairs) >= CONFIRMED_SHARE for _, pairs, _ in notices)] or ["text"]
     chance.shuffle(others)
     known, unseen = others[: len(others) // 2 + 1][:3000], others[len(others) // 2 :]
     filler = [w for p in known[:200] for w in p.split()]
@@ -125,28 +176,43 @@ def learn_notices(docs: DataFrame) -> Classifier:
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.2, maxIter=40, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(2))
     model = model._replace(weights=fitted.coefficientMatrix.toArray().T.copy(), intercepts=fitted.interceptVector.toArray())
     data = "\n".join(unseen).encode()
-    chances, _ = _probabilities(model, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    cuts, _ = _paragraphs(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    chances = _probabilities(model, split_words(np.frombuffer(data, np.uint8), cuts, ALPHANUMERIC))
     return model._replace(least=max(0.5, float(np.quantile(chances[:, 1:].max(1), 1 - FALSE_SHARE))) if len(chances) else 0.5)
 
 
-def _pairs(paragraph: str) -> np.ndarray:
+def _hashes(paragraph: str) -> np.ndarray:
     data = np.frombuffer(paragraph.encode(), np.uint8)
-    return np.unique(run_hashes(split_words(data, np.array([0, len(data)]), ALPHANUMERIC).hashes, 2))
+    return split_words(data, np.array([0, len(data)]), ALPHANUMERIC).hashes
+
+
+def _pairs(paragraph: str) -> np.ndarray:
+    return np.unique(run_hashes(_hashes(paragraph), 2))
 
 
 def _shared(found: np.ndarray, notice: np.ndarray) -> float:
     return float(np.isin(notice, found).mean()) if len(found) else 0.0
 
 
-def _probabilities(model: Classifier, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, Words]]:
-    cuts, texts = _paragraphs(data, offsets)
-    words = split_words(data, cuts, ALPHANUMERIC)
+def _probabilities(model: Classifier, words: Words) -> np.ndarray:
+    """Each paragraph's probabilities of all classes."""
     slots, owner = _slots(words)
-    count = len(cuts) - 1
+    count = len(words.first) - 1
     size = np.sqrt(np.maximum(np.bincount(owner, minlength=count), 1))
     values = np.column_stack([np.bincount(owner, model.weights[slots, k], count) / size + b for k, b in enumerate(model.intercepts)])
     values = np.exp(values - values.max(1, keepdims=True)) if count else values
-    return values / np.maximum(values.sum(1, keepdims=True), 1e-300), (cuts, texts, words)
+    return values / np.maximum(values.sum(1, keepdims=True), 1e-300)
+
+
+def _wrapped(model: Classifier, words: Words, texts: np.ndarray) -> Iterator[tuple[int, range, float]]:
+    """Class, lines and probability of the passages that are predicted to be of their notice's family."""
+    passages = list(_passages(words, texts, model.notices))
+    if passages:
+        first = np.cumsum([0, *(end - start for _, start, end in passages)])
+        chances = _probabilities(model, words._replace(hashes=np.concatenate([words.hashes[a:b] for _, a, b in passages]), first=first))
+        for (kind, start, end), chance in zip(passages, chances):
+            if chance.argmax() == kind and chance[kind] >= model.least:
+                yield kind, _lines(words, start, end), float(chance[kind])
 
 
 def notice_function(spark: SparkSession, model: Classifier):
@@ -157,15 +223,25 @@ def notice_function(spark: SparkSession, model: Classifier):
     def find(texts: pa.Array) -> pa.Array:
         known, rows = shared.value, []
         for data, offsets in text_blocks(texts):
-            found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
-            chances, (cuts, owners, words) = _probabilities(known, data, offsets)
+            cuts, owners = _paragraphs(data, offsets)
+            words = split_words(data, cuts, ALPHANUMERIC)
+            chances = _probabilities(known, words)
             best = chances.argmax(1) if len(chances) else np.zeros(0, int)
-            first = np.searchsorted(owners, np.arange(len(offsets)))
+            notices: dict[tuple[int, int], tuple[float, bool]] = {}
             for p in np.flatnonzero((best > 0) & (chances.max(1, initial=0) >= known.least)).tolist():
                 pairs = run_hashes(words.hashes[words.first[p] : words.first[p + 1]], 2)
-                match = max(_shared(pairs, notice) for k, notice in known.notices if k == best[p])
+                match = max(_shared(pairs, notice) for k, notice, _ in known.notices if k == best[p])
+                notices[p, int(best[p])] = float(chances[p, best[p]]), match >= CONFIRMED_SHARE
+            for kind, lines, chance in _wrapped(known, words, owners):
+                if not any(notices.get((p, kind), (0, False))[1] for p in lines):
+                    for p in lines:
+                        notices.pop((p, kind), None)
+                    notices[lines[0], kind] = chance, True
+            found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
+            first = np.searchsorted(owners, np.arange(len(offsets)))
+            for (p, kind), (chance, confirmed) in sorted(notices.items()):
                 text = int(owners[p])
-                found[text].append({"family": known.families[best[p]], "paragraph": p - int(first[text]), "probability": float(chances[p, best[p]]), "confirmed": match >= CONFIRMED_SHARE})
+                found[text].append({"family": known.families[kind], "paragraph": p - int(first[text]), "probability": chance, "confirmed": confirmed})
             rows += found
         kind = pa.struct([("family", pa.string()), ("paragraph", pa.int32()), ("probability", pa.float64()), ("confirmed", pa.bool_())])
         return pa.array(rows, pa.list_(kind))

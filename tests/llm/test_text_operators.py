@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,24 @@ def test_licence_notices(spark):
     assert found == [[("mit", 1, True)], [], [], []]
 
 
+def test_wrapped_licence_notices(spark):
+    filler = spark.createDataFrame([(prose(k, 40),) for k in range(50)], "text string")
+    find = licenses.notice_function(spark, licenses.learn_notices(filler))
+    longest = {family: max(licenses.NOTICES[family], key=len) for family in ("mit", "bsd", "gpl", "apache")}
+    asked, expected = [], []
+    for family, notice in longest.items():
+        for width in (30, 50, 72):
+            for mark in ("", "# ", " * "):
+                lines = textwrap.wrap(f"{prose(width, 3)} {notice} {prose(width, 5)}", width)
+                asked.append((f"{prose(90, 30)}\n" + "\n".join(mark + line for line in lines) + f"\n{prose(91, 30)}",))
+                expected.append([family])
+    halves = longest["mit"][:90], longest["mit"][90:]
+    asked += [(half,) for half in halves]
+    found = [sorted(n.family for n in r[0] if n.confirmed) for r in spark.createDataFrame(asked, "text string").coalesce(1).select(find("text")).collect()]
+    assert found[:-2] == expected
+    assert found[-2] == []
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     found = language_id.identify_languages(spark, sf001).where("held_out")
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
