@@ -1,15 +1,18 @@
-"""An interpolated modified Kneser-Ney bigram model of a corpus, and text scores from it.
+"""An interpolated modified Kneser-Ney n-gram model of a corpus, and text scores from it.
 
-Spark counts words and word pairs. The model is a set of sorted arrays, cut
-into shards by word hash: words with their counts and numbers of preceding
-words, pairs with their counts, and for each first word the totals that its
-discounts need. Tasks write the shards to the shared checkpoint folder, and
-scoring tasks map them into memory, so they read only the pages they use.
+Spark counts words and runs of up to ``order`` words. The model is a set of
+sorted arrays in shards: words by their hash, with their counts and numbers of
+preceding words; longer runs beside the run they continue. A run's key is the
+number of the run before its last word, and that word. The longest runs have
+their counts, shorter ones the number of different words before them, and each
+continued run has the totals that its discounts need. Tasks write the shards to
+the shared checkpoint folder, and scoring tasks map them into memory, so they
+read only the pages they use.
 
 Tokens are lower-cased words without white space, and one end after each text.
-Null texts count as empty and have only the end. Unknown words share what the
-discounts leave for them. A model of no text at all gives every token the same
-probability.
+Starts before each text give its first words a full context. Null texts count as
+empty and have only the end. Unknown words share what the discounts leave for
+them. A model of no text at all gives every token the same probability.
 """
 
 from __future__ import annotations
@@ -30,23 +33,28 @@ from stockroom.llm.words import split_words, text_blocks
 from stockroom.sources.workspace import run_folder
 
 START, END = np.uint64(1), np.uint64(2)
-#: Bytes of text looked up at once, and word pairs that a task counts before it sends them on.
-TEXT_BYTES, PAIRS_AT_ONCE = 1 << 22, 4_000_000
+#: Bytes of text looked up at once, and runs that a task counts before it sends them on.
+TEXT_BYTES, RUNS_AT_ONCE = 1 << 22, 4_000_000
 
 
 class Model(NamedTuple):
-    """What all tasks know of a model: its folder, its shards' first word ids and its discounts."""
+    """What all tasks know of a model: its folder, its shards' first numbers and its discounts."""
 
     folder: str
-    bases: np.ndarray  # first word id of each shard, and the number of words
+    order: int
+    bases: list[np.ndarray]  # for runs of each length from 1 the first number in each shard, and how many there are
     tokens: int
     known: int  # distinct words and the end
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: dict[int, np.ndarray]  # by length of run
     pairs: int
     left_over: float  # what the word discounts free, spread over all words and the unknown
     filled: dict[str, set[int]]  # shards that have an array of each name
 
+    @property
+    def bits(self) -> int:
+        """Bits of a run's key that hold its last word; all of them set mean an unknown one."""
+        return int(self.bases[0][-1]).bit_length()
+
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
@@ -82,47 +90,69 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def _look_up(model: Model, name: str, sorted_keys: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-    """For each shard that has some of the keys: its number, the keys' slice, their places there and which were found."""
+def _look_up(model: Model, name: str, sorted_keys: np.ndarray, cuts: np.ndarray, keys: str = "") -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+    """For each shard that has some of the keys: its number, the keys' slice, their places there and which were found.
+
+    Shards without an array of the name are left out. The keys are in the array ``keys`` if it has another name.
+    """
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
         if shard not in model.filled[name]:
             continue
         part = slice(cuts[shard], cuts[shard + 1])
-        known = _mapped(model.folder, f"{name}-{shard}")
+        known = _mapped(model.folder, f"{keys or name}-{shard}")
         places = np.minimum(np.searchsorted(known, sorted_keys[part]), len(known) - 1)
         yield shard, part, places, known[places] == sorted_keys[part]
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _tokens(texts: pa.Array, starts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of distinct token hashes, all tokens as places among them, and the first token of each text.
 
-    Every text has its start before its words and its end after them.
+    Every text has so many starts before its words and its end after them.
     """
     for data, offsets in text_blocks(texts, TEXT_BYTES):
         words = split_words(data, offsets)
-        first = words.first + 2 * np.arange(len(words.first))
-        hashes = np.empty(first[-1], np.uint64)
+        first = words.first + (starts + 1) * np.arange(len(words.first))
+        hashes = np.full(first[-1], START)
         texts_of = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
-        hashes[np.arange(len(words.hashes)) + 2 * texts_of + 1] = words.hashes
-        hashes[first[:-1]], hashes[first[1:] - 1] = START, END
+        hashes[np.arange(len(words.hashes)) + (starts + 1) * texts_of + starts] = words.hashes
+        hashes[first[1:] - 1] = END
         distinct, places = np.unique(hashes, return_inverse=True)
         yield distinct, places, first
 
 
 def _ids(model: Model, distinct: np.ndarray) -> np.ndarray:
-    ids = np.full(len(distinct), -1, np.int64)
-    cuts = np.searchsorted(_shard(distinct, len(model.bases) - 1), np.arange(len(model.bases)))
+    ids, bases = np.full(len(distinct), -1, np.int64), model.bases[0]
+    cuts = np.searchsorted(_shard(distinct, len(bases) - 1), np.arange(len(bases)))
     for shard, part, places, found in _look_up(model, "words", distinct, cuts):
-        ids[part] = np.where(found, places + model.bases[shard], -1)
+        ids[part] = np.where(found, places + bases[shard], -1)
+    return ids
+
+
+def _run_keys(model: Model, before: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each token's key of the run that ends before it and its own word, or -1 where there is no such run."""
+    keys = np.full(len(words), -1, np.int64)
+    last = np.where(words < 0, (1 << model.bits) - 1, words)
+    keys[1:] = np.where(before[:-1] < 0, -1, (before[:-1] << model.bits) | last[1:])
+    keys[first[:-1]] = -1
+    return keys
+
+
+def _run_ids(model: Model, length: int, asked: np.ndarray) -> np.ndarray:
+    """The numbers of runs by their sorted keys, -1 for unknown ones."""
+    ids = np.full(len(asked), -1, np.int64)
+    for shard, part, at, found in _look_up(model, f"runs{length}", asked, np.searchsorted(asked >> model.bits, model.bases[length - 2])):
+        ids[part] = np.where(found, at + model.bases[length - 1][shard], -1)
     return ids
 
 
-def _pair_keys(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all predicted tokens, and each one's key of the word before and its own."""
-    predicted = np.ones(len(ids), bool)
-    predicted[first[:-1]] = False
-    places = np.flatnonzero(predicted)
-    return places, (ids[places - 1].astype(np.uint64) << np.uint64(32)) | ids[places].astype(np.uint64)
+def _keys_of_length(model: Model, length: int, distinct: np.ndarray, places: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Keys of all runs of a length in a block, from the stored shorter ones."""
+    before = words = _ids(model, distinct)[places]
+    for shorter in range(2, length):
+        asked, back = np.unique(_run_keys(model, before, words, first), return_inverse=True)
+        before = _run_ids(model, shorter, asked)[back]
+    keys = _run_keys(model, before, words, first)
+    return keys[keys >= 0]
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,9 +168,9 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What to take from counts of 0, 1, 2 and more, from the numbers of counts of 1 to 4."""
-    n1, n2, n3, n4 = np.maximum(counts_of_counts, 1)
-    y = n1 / (n1 + 2 * n2)
-    d = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+    n1, n2, n3, n4 = counts_of_counts
+    y = n1 / max(n1 + 2 * n2, 1)
+    d = np.array([0, 1 - 2 * y * n2 / max(n1, 1), 2 - 3 * y * n3 / max(n2, 1), 3 - 4 * y * n4 / max(n3, 1)])
     return np.clip(d, [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
 
 
@@ -151,18 +181,20 @@ def _how_often(counts: np.ndarray, most: int) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, counts = [np.array([START])], [np.array([0])]
-        for distinct, places, _ in _tokens(batch["text"]):
+        for distinct, places, _ in _tokens(batch["text"], 1):
             hashes.append(distinct)
             counts.append(np.where(distinct == START, 0, np.bincount(places, minlength=len(distinct))))
         keys, sums = _summed(np.concatenate(hashes), np.concatenate(counts))
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["word", "count"])
 
 
-def learn_bigrams(texts: DataFrame) -> Model:
-    """Count the words and word pairs of a text column and store the model."""
+def learn_model(texts: DataFrame, order: int = 3) -> Model:
+    """Count the words of a text column and its runs of two to ``order`` words, and store the model."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = texts.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = run_folder(spark, "bigram-model")
+    folder = run_folder(spark, "language-model")
     system, path = _file_system(folder)
     system.create_dir(path, recursive=True)
     texts = texts.select("text")
@@ -181,114 +213,163 @@ def learn_bigrams(texts: DataFrame) -> Model:
     for row in written:
         sizes[row["shard"]] = row["words"]
     bases = np.concatenate([[0], np.cumsum(sizes)])
-    model = Model(folder, bases, sum(r["tokens"] for r in written), sum(r["known"] for r in written), np.zeros(4), np.zeros(4), 0, 1.0, {"words": {r["shard"] for r in written}})
+    model = Model(folder, order, [bases], sum(r["tokens"] for r in written), sum(r["known"] for r in written), {k: np.zeros(4) for k in range(1, order + 1)}, 0, 1.0, {"words": {r["shard"] for r in written}})
+
+    for length in range(2, order + 1):
+        model = _add_runs(texts, model, length)
+    return model
+
 
-    def in_shards(keys: np.ndarray, counts: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-        cuts = np.searchsorted(words, bases)
-        held = np.flatnonzero(np.diff(cuts))
-        parts = [[values[cuts[s] : cuts[s + 1]].tobytes() for s in held] for values in (keys, counts.astype(np.uint32))]
-        return pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "keys", "counts"])
+def _in_shards(keys: np.ndarray, counts: np.ndarray, numbers: np.ndarray, bases: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their counts, cut by the shards of the numbers."""
+    cuts = np.searchsorted(numbers, bases)
+    held = np.flatnonzero(np.diff(cuts))
+    parts = [[values[cuts[s] : cuts[s + 1]].tobytes() for s in held] for values in (keys, counts.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "keys", "counts"])
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _write_counts(model: Model, length: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Write the counts of a shard's runs, and for each run that they continue the totals."""
+    bases = model.bases[length - 2]
+    before = (keys >> model.bits) - bases[shard]
+    totals = [np.bincount(before, w, bases[shard + 1] - bases[shard]) for w in (counts, counts == 1, counts == 2, counts > 2)]
+    _write(model.folder, f"counts{length}-{shard}", counts.astype(np.uint32))
+    _write(model.folder, f"totals{length}-{shard}", np.column_stack(totals).astype(np.float32))
+
+
+def _add_runs(texts: DataFrame, model: Model, length: int) -> Model:
+    """Store the runs of a length, and count for those one word shorter the different words before them."""
+    bits, longest = model.bits, length == model.order
+    of_words = length == 2  # the runs one word shorter are single words
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            return _in_shards(keys, counts, keys >> bits, model.bases[length - 2])
+
         for batch in batches:
-            for distinct, places, first in _tokens(batch["text"]):
-                waiting.append(_pair_keys(_ids(model, distinct)[places], first)[1])
+            for block in _tokens(batch["text"], model.order - 1):
+                waiting.append(_keys_of_length(model, length, *block))
                 size += len(waiting[-1])
-                if size >= PAIRS_AT_ONCE:
-                    keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-                    yield in_shards(keys, counts, (keys >> np.uint64(32)).astype(np.int64))
+                if size >= RUNS_AT_ONCE:
+                    yield counted()
                     waiting, size = [], 0
         if size:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            yield in_shards(keys, counts, (keys >> np.uint64(32)).astype(np.int64))
+            yield counted()
 
-    def write_pairs(key: tuple, rows: pa.Table) -> pa.Table:
+    def write_runs(key: tuple, rows: pa.Table) -> pa.Table:
         shard = key[0].as_py()
-        keys, counts = _summed(_joined(rows["keys"], np.uint64), _joined(rows["counts"], np.uint32))
-        before = (keys >> np.uint64(32)).astype(np.int64) - bases[shard]
-        totals = np.column_stack([np.bincount(before, w, sizes[shard]) for w in (counts, counts == 1, counts == 2, counts > 2)])
-        _write(folder, f"pairs-{shard}", keys)
-        _write(folder, f"pair_counts-{shard}", counts)
-        _write(folder, f"totals-{shard}", totals.astype(np.float32))
-        words, preceding = np.unique((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), return_counts=True)
-        followers = in_shards(words.astype(np.uint64), preceding, words)
-        often = pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([b""], pa.binary()), pa.array([np.array([shard, *_how_often(counts, 4)]).tobytes()], pa.binary())], ["shard", "keys", "counts"])
-        return pa.Table.from_batches([followers, often])
+        keys, counts = _summed(_joined(rows["keys"], np.int64), _joined(rows["counts"], np.uint32))
+        _write(model.folder, f"runs{length}-{shard}", keys)
+        if longest:
+            _write_counts(model, length, shard, keys, counts)
+        # the same runs without their first word
+        endings = last = keys & ((1 << bits) - 1)
+        if not of_words:
+            shorter = _mapped(model.folder, f"{'runs' if length == 3 else 'endings'}{length - 1}-{shard}")
+            before = shorter[(keys >> bits) - model.bases[length - 2][shard]]
+            endings = ((before & ((1 << bits) - 1) if length == 3 else before) << bits) | last
+            if not longest:
+                asked, back = np.unique(endings, return_inverse=True)
+                _write(model.folder, f"endings{length}-{shard}", _run_ids(model, length - 1, asked)[back])
+        predicted = last != _ids(model, np.array([START]))[0]
+        endings, preceding = np.unique(endings[predicted], return_counts=True)
+        sent = _in_shards(endings, preceding, endings if of_words else endings >> bits, model.bases[max(length - 3, 0)])
+        about = np.array([shard, len(keys), *_how_often(counts, 4)], np.int64).tobytes()
+        return pa.Table.from_batches([sent, pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([b""], pa.binary()), pa.array([about], pa.binary())], ["shard", "keys", "counts"])])
 
     def write_preceding(key: tuple, rows: pa.Table) -> pa.Table:
-        shard, counts = key[0].as_py(), _joined(rows["counts"], np.int64 if key[0].as_py() < 0 else np.uint32)
+        shard = key[0].as_py()
         if shard < 0:
-            return pa.table({"shard": [shard], "pairs": [0], "often": [counts.reshape(-1, 5)[:, 1:].sum(0).tolist()], "of": [counts[::5].tolist()]})
-        preceding = np.bincount(_joined(rows["keys"], np.uint64).astype(np.int64) - bases[shard], counts, sizes[shard]).astype(np.int64)
-        _write(folder, f"preceding-{shard}", preceding)
-        return pa.table({"shard": [shard], "pairs": [int(preceding.sum())], "often": [_how_often(preceding, 4).tolist()], "of": [[shard]]})
+            return pa.table({"shard": [shard], "pairs": [0], "values": [_joined(rows["counts"], np.int64).tolist()]})
+        endings, counts = _summed(_joined(rows["keys"], np.int64), _joined(rows["counts"], np.uint32).astype(np.int64))
+        if of_words:
+            preceding = np.zeros(model.bases[0][shard + 1] - model.bases[0][shard], np.int64)
+            preceding[endings - model.bases[0][shard]] = counts
+            _write(model.folder, f"preceding-{shard}", preceding)
+        else:
+            known = _mapped(model.folder, f"runs{length - 1}-{shard}")
+            preceding = np.zeros(len(known), np.int64)
+            preceding[np.searchsorted(known, endings)] = counts
+            _write_counts(model, length - 1, shard, known, preceding)
+        return pa.table({"shard": [shard], "pairs": [int(preceding.sum())], "values": [_how_often(preceding, 4).tolist()]})
 
     sent = "shard bigint, keys binary, counts binary"
-    pairs = texts.mapInArrow(count_pairs, sent).groupBy("shard").applyInArrow(write_pairs, sent)
-    results = pairs.groupBy("shard").applyInArrow(write_preceding, "shard bigint, pairs bigint, often array<bigint>, of array<bigint>").collect()
-    often = {own: np.sum([r["often"] for r in results if (r["shard"] < 0) == own] or [[0] * 4], axis=0) for own in (True, False)}
-    filled = model.filled | {name: {s for r in results if (r["shard"] < 0) == own for s in r["of"]} for name, own in (("pairs", True), ("preceding", False))}
-    total = sum(r["pairs"] for r in results)
-    discounts = _discounts(often[False])
-    words = model.known
-    rest = max(words - often[False][:2].sum(), 0)
-    left_over = float(discounts[1:] @ [*often[False][:2], rest]) / total if total else 1.0
-    return model._replace(pair_discounts=_discounts(often[True]), word_discounts=discounts, pairs=total, left_over=left_over, filled=filled)
+    runs = texts.mapInArrow(count_runs, sent).groupBy("shard").applyInArrow(write_runs, sent)
+    results = runs.groupBy("shard").applyInArrow(write_preceding, "shard bigint, pairs bigint, values array<bigint>").collect()
+    about = np.array([v for r in results if r["shard"] < 0 for v in r["values"]], np.int64).reshape(-1, 6)
+    shorter = [r for r in results if r["shard"] >= 0]
+    often = np.sum([r["values"] for r in shorter] or [[0] * 4], axis=0)
+    sizes = np.zeros(len(model.bases[0]) - 1, np.int64)
+    sizes[about[:, 0]] = about[:, 1]
+    filled = {f"runs{length}": set(about[:, 0].tolist()), "preceding" if of_words else f"counts{length - 1}": {r["shard"] for r in shorter}}
+    discounts = model.discounts | {length - 1: _discounts(often)}
+    if longest:
+        filled[f"counts{length}"] = filled[f"runs{length}"]
+        discounts[length] = _discounts(about[:, 2:].sum(0))
+    model = model._replace(bases=[*model.bases, np.concatenate([[0], np.cumsum(sizes)])], filled=model.filled | filled, discounts=discounts)
+    total = sum(r["pairs"] for r in shorter)
+    if of_words and total:
+        rest = max(model.known - often[:2].sum(), 0)
+        model = model._replace(pairs=total, left_over=float(discounts[1][1:] @ [*often[:2], rest]) / total)
+    return model
 
 
 def _score(model: Model, distinct: np.ndarray, places: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each text of a block its known tokens, base score and score."""
-    shards = len(model.bases) - 1
+    bases = model.bases[0]
     counts, ids = np.zeros(len(distinct)), np.full(len(distinct), -1, np.int64)
     chance = np.full(len(distinct), model.left_over / (model.known + 1))
-    totals = np.zeros((len(distinct), 4), np.float32)
-    cuts = np.searchsorted(_shard(distinct, shards), np.arange(shards + 1))
+    cuts = np.searchsorted(_shard(distinct, len(bases) - 1), np.arange(len(bases)))
     for shard, part, at, found in _look_up(model, "words", distinct, cuts):
-        ids[part] = np.where(found, at + model.bases[shard], -1)
+        ids[part] = np.where(found, at + bases[shard], -1)
         counts[part] = np.where(found, _mapped(model.folder, f"counts-{shard}")[at], 0)
-        if shard in model.filled["pairs"]:
-            totals[part] = np.where(found[:, None], _mapped(model.folder, f"totals-{shard}")[at], 0)
         if shard in model.filled["preceding"]:
             preceding = np.where(found, _mapped(model.folder, f"preceding-{shard}")[at], 0)
-            chance[part] += np.maximum(preceding - model.word_discounts[np.minimum(preceding, 3)], 0) / model.pairs
-    predicted, keys = _pair_keys(ids[places], first)
-    before, word = places[predicted - 1], places[predicted]
-    known_pair = (ids[before] >= 0) & (ids[word] >= 0) & (totals[before, 0] > 0)
-    asked, back = np.unique(keys[known_pair], return_inverse=True)
-    seen = np.zeros(len(asked), np.int64)
-    for shard, part, at, found in _look_up(model, "pairs", asked, np.searchsorted((asked >> np.uint64(32)).astype(np.int64), model.bases)):
-        seen[part] = np.where(found, _mapped(model.folder, f"pair_counts-{shard}")[at], 0)
-    result = chance[word]
-    total = totals[before[known_pair]].astype(float)
-    pair = seen[back]
-    result[known_pair] *= total[:, 1:] @ model.pair_discounts[1:] / total[:, 0]
-    result[known_pair] += (pair - model.pair_discounts[np.minimum(pair, 3)]).clip(0) / total[:, 0]
+            chance[part] += np.maximum(preceding - model.discounts[1][np.minimum(preceding, 3)], 0) / model.pairs
+    before = words = ids[places]
+    result = chance[places]
+    for length in range(2, model.order + 1):
+        asked, back = np.unique(_run_keys(model, before, words, first), return_inverse=True)
+        seen, totals = np.zeros(len(asked), np.int64), np.zeros((len(asked), 4))
+        for shard, part, at, found in _look_up(model, f"counts{length}", asked, np.searchsorted(asked >> model.bits, model.bases[length - 2]), f"runs{length}"):
+            seen[part] = np.where(found, _mapped(model.folder, f"counts{length}-{shard}")[at], 0)
+            totals[part] = _mapped(model.folder, f"totals{length}-{shard}")[(asked[part] >> model.bits) - model.bases[length - 2][shard]]
+        discounts, total = model.discounts[length], np.maximum(totals[:, 0], 1)
+        own = (seen - discounts[np.minimum(seen, 3)]).clip(0) / total
+        rest = np.where(totals[:, 0] > 0, totals[:, 1:] @ discounts[1:] / total, 1)
+        result = own[back] + rest[back] * result
+        if length < model.order:
+            before = _run_ids(model, length, asked)[back]
+    predicted = np.flatnonzero(distinct[places] != START)
     owner = np.searchsorted(first, predicted, "right") - 1
+    word = places[predicted]
     base = np.log10((counts[word] + 0.5) / (model.tokens + 0.5 * (model.known + 1)))
     size = len(first) - 1
-    return np.bincount(owner, counts[word] > 0, size).astype(np.int64), np.bincount(owner, base, size), np.bincount(owner, np.log10(result), size)
+    return np.bincount(owner, counts[word] > 0, size).astype(np.int64), np.bincount(owner, base, size), np.bincount(owner, np.log10(result[predicted]), size)
 
 
 def text_scorer(spark: SparkSession, model: Model):
     """A column function from text to n_tokens, n_known, base_score and score (log10 probabilities)."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, order = spark.sparkContext.broadcast(model), model.order
     names = ["n_tokens", "n_known", "base_score", "score"]
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [(np.diff(first) - 1, *_score(shared.value, distinct, places, first)) for distinct, places, first in _tokens(texts)]
+        parts = [(np.diff(first) - order + 1, *_score(shared.value, distinct, places, first)) for distinct, places, first in _tokens(texts, order - 1)]
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [[], [], [], []]
         return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
 
     return score
 
 
-def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model that has not seen the held-out fifth."""
+def score_documents(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Score every document with a model of runs of up to ``order`` words that has not seen the held-out fifth."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
-    model = learn_bigrams(docs.where(~held_out))
+    model = learn_model(docs.where(~held_out), order)
     scored = docs.select("doc_id", held_out.alias("held_out"), text_scorer(spark, model)("text").alias("scored"))
     perplexity = F.pow(F.lit(10.0), -F.col("scored.score") / F.col("scored.n_tokens"))
     return scored.select(

@@ -144,15 +144,27 @@ def test_conversations_read_back_from_tokens(spark):
 
 def test_language_model_prefers_its_corpus(spark, docs):
     texts = spark.createDataFrame([("a b c a b c a b d",), ("a b c",), (None,), ("",)], "text string")
-    score = language_model.text_scorer(spark, language_model.learn_bigrams(texts))
+    score = language_model.text_scorer(spark, language_model.learn_model(texts))
     asked = spark.createDataFrame([("a b c",), ("c b a",), ("zz yy xx",), (None,)], "text string")
     rows = [r[0] for r in asked.select(score("text")).collect()]
     assert rows[0].score > rows[1].score > rows[2].score
     assert [(r.n_tokens, r.n_known) for r in rows] == [(4, 4), (4, 4), (4, 1), (1, 1)]
-    nothing = language_model.text_scorer(spark, language_model.learn_bigrams(texts.where("false")))
+    nothing = language_model.text_scorer(spark, language_model.learn_model(texts.where("false")))
     assert all(r[0].score == 0 for r in asked.where("text is not null").select(nothing("text")).collect())
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_language_model_uses_longer_contexts(spark, order):
+    # only the first of the last ``order`` words tells what follows
+    middle = " ".join("mnop"[: order - 2])
+    texts = spark.createDataFrame([(f"a {middle} x",), (f"b {middle} y",)] * 20, "text string")
+    model = language_model.learn_model(texts, order)
+    score = language_model.text_scorer(spark, model)
+    asked = [f"a {middle} {word}" for word in "xy"] + [f"b {middle} {word}" for word in "xy"]
+    ax, ay, bx, by = (r[0].score for r in spark.createDataFrame([(t,) for t in asked], "text string").coalesce(1).select(score("text")).collect())
+    assert ax > ay + 0.5 and by > bx + 0.5
+
+
 def test_licence_notices(spark):
     filler = spark.createDataFrame([(prose(k, 40),) for k in range(50)], "text string")
     find = licenses.notice_function(spark, licenses.learn_notices(filler))
