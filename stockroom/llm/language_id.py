@@ -17,10 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tables import table
+from stockroom.llm.tables import sample_texts, table
 from stockroom.llm.words import ALPHANUMERIC, mix, text_blocks
 
 #: Texts of each language that the model is fitted on, at most.
@@ -77,8 +77,7 @@ def _cluster(rows: np.ndarray, count: int) -> np.ndarray:
 
 def learn_centroids(labelled: DataFrame) -> Centroids:
     """Fit on rows of text and lang; of each language a sample by hash is gathered on the driver."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(3)), "text")
-    sample = labelled.where("text is not null and lang is not null").select("text", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
+    sample = sample_texts(labelled.where("lang is not null"), SAMPLE_TEXTS, "lang")
 
     @F.arrow_udf("array<float>")
     def count_runs(texts: pa.Array) -> pa.Array:

@@ -30,7 +30,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tables import table
+from stockroom.llm.tables import sample_texts, table
 from stockroom.llm.words import ALPHANUMERIC, Words, run_hashes, split_words, text_blocks
 
 #: The sentences by which works usually name their licence.
@@ -162,7 +162,7 @@ def _altered(notice: str, others: list[str], chance: random.Random) -> str:
 def learn_notices(docs: DataFrame) -> Classifier:
     """Fit on the notices and on the paragraphs of a sample of documents, chosen by hash."""
     spark = docs.sparkSession
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
+    sample = sample_texts(docs, SAMPLE_DOCUMENTS)
     chance = random.Random(3)
     notices = [(k, _pairs(n), len(_hashes(n))) for k, family in enumerate(NOTICES, 1) for n in NOTICES[family]]
     others = [p for row in sample.toLocalIterator() for p in _other_lines(row["text"], notices)]

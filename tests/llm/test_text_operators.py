@@ -200,6 +200,13 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert [r[0].lang for r in odd.select(identify(F.col("text"))).collect()] == ["und", "und", "und", "en"]
 
 
+def test_copies_do_not_fill_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 3)
+    rows = [(text, "en") for text in ("some first words", "quite another thing", "dogs jump high") for _ in range(9)]
+    model = language_id.learn_centroids(spark.createDataFrame(rows, "text string, lang string"))
+    assert len({tuple(v.round(4).tolist()) for v in model.vectors}) == min(3, language_id.CENTROIDS)
+
+
 def test_toxicity_of_held_out_texts(spark, sf001, docs):
     found = toxicity.score_toxicity(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     rates = {r["toxic"]: r["share"] for r in found.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
