@@ -13,28 +13,31 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.llm.chunks import chunk_table, id_digests, id_lists, joined, rejoin
 from stockroom.llm.tables import table
+from stockroom.llm.words import text_blocks
 
 #: How the vocabulary's training split text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Stretches of text that no word crosses. They are found faster than words, and most recur.
-CHUNKS = re.compile(rf"[ \n]?[^{_SPACE}]+|[{_SPACE}]+(?=[ \n][^{_SPACE}])|[{_SPACE}]+[^{_SPACE}]*")
-#: Stretches and words whose tokens a worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 600_000
+#: ASCII characters after which a blank may still belong to the white space before it.
+_SPACE_BYTES = [*range(0x09, 0x0E), 0x20]
+#: Texts worked on together, and the stretches of text and words that a worker remembers at least.
+BLOCK_BYTES = 4 << 20
+REMEMBERED = 300_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -71,8 +74,11 @@ class BytePairCodec:
         self.suffixes.make_automaton()
         self.words = regex.compile(WORD_PATTERN)
         named = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
-        self.special_strings = regex.compile(f"({named})") if named else None
+        self.special_strings = regex.compile(named.encode()) if named else None
         self.remembered: dict[str, bytes] = {}
+        self.remembered_before: dict[str, bytes] = {}
+        spelled = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
+        self.spelled = pa.array(spelled, pa.large_binary())
         self.stable: dict[tuple[int, int], bool] = {}
 
     def _stays(self, before: int, token: int) -> bool:
@@ -136,39 +142,87 @@ class BytePairCodec:
             previous = raw
         return out
 
-    def _chunks(self, text: str, special: bool) -> list[str]:
-        if special and self.special_strings and any(s in text for s in self.special):
-            parts = self.special_strings.split(text)
-            return [c for i, part in enumerate(parts) for c in ([f"\0{part}"] if i % 2 else CHUNKS.findall(part))]
-        return CHUNKS.findall(text)
-
-    def _remember(self, chunks: set[str]) -> None:
-        known = self.remembered
-        if len(known) > REMEMBERED_CHUNKS and not chunks <= known.keys():
-            known.clear()
-        known.update({f"\0{s}": np.int32(i).tobytes() for s, i in self.special.items()})
-        words = {chunk: self.words.findall(chunk) for chunk in chunks.difference(known)}
-        new = set().union(*words.values()).difference(known)
-        known.update(self.encode_words(new))
-        known.update({chunk: b"".join(map(known.__getitem__, split)) for chunk, split in words.items()})
-
-    def encode(self, texts: Iterable[str | None], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def _tokens(self, chunks: list[str]) -> list[bytes]:
+        """Packed tokens of distinct stretches of text.
+
+        What is known is kept in two generations, and what is used moves to
+        the younger one, so that common words are never forgotten.
+        """
+        if len(self.remembered) > REMEMBERED:
+            self.remembered, self.remembered_before = {}, self.remembered
+        known, before = self.remembered, self.remembered_before
+
+        def unknown(texts: Iterable[str]) -> list[str]:
+            missing = []
+            for text in texts:
+                if text not in known:
+                    found = before.get(text)
+                    if found is None:
+                        missing.append(text)
+                    else:
+                        known[text] = found
+            return missing
+
+        words = {chunk: self.words.findall(chunk) for chunk in unknown(chunks)}
+        known.update(self.encode_words(unknown(set(chain.from_iterable(words.values())))))
+        known.update({chunk: b"".join(map(known.__getitem__, split)) for chunk, split in words.items() if len(split) != 1})
+        return [known[chunk] for chunk in chunks]
+
+    def _special_places(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Begin and end of every string in the block that names a special token."""
+        whole = data.tobytes()
+        if self.special_strings is None or not self.special_strings.search(whole):
+            return []
+        bounds = offsets.tolist()
+        return [m.span() for a, b in zip(bounds, bounds[1:]) for m in self.special_strings.finditer(whole, a, b)]
+
+    def encode(self, texts: pa.Array, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """All texts' token ids in one array, and the place where each text's begin.
 
         With ``special``, strings that name a special token become that token;
         otherwise they are ordinary text.
         """
-        chunks = [self._chunks(text or "", special) for text in texts]
-        self._remember(set().union(*chunks))
-        packed = [b"".join(map(self.remembered.__getitem__, c)) for c in chunks]
-        first = np.zeros(len(packed) + 1, np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=first[1:])
-        return np.frombuffer(b"".join(packed), np.int32), first
-
-    def decode(self, ids: Iterable[int]) -> str:
+        ids, first = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for data, offsets in text_blocks(texts, BLOCK_BYTES):
+            cuts = _word_starts(data)
+            named = self._special_places(data, offsets) if special else []
+            for begin, end in named:
+                cuts[begin:end] = False
+                cuts[[begin, end] if end < len(data) else begin] = True
+            chunks = chunk_table(data, offsets, cuts)
+            distinct = chunks.distinct.to_pylist()
+            packed = self._tokens(distinct)
+            if named:
+                packed = [np.int32(self.special[c]).tobytes() if c in self.special else p for c, p in zip(distinct, packed)]
+            begins = np.zeros(len(packed) + 1, np.int64)
+            np.cumsum([len(p) // 4 for p in packed], out=begins[1:])
+            block, places = rejoin(chunks, np.frombuffer(b"".join(packed), np.int32), begins)
+            ids.append(block)
+            first.append(places[1:] + first[-1][-1])
+        return np.concatenate(ids), np.concatenate(first)
+
+    def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
+        """The texts whose token ids are given as ``encode`` returns them."""
+        return pa.array([str(text, "utf-8", "replace") for text in joined(self.spelled, ids, first).to_pylist()], pa.string())
+
+    def decode_one(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks blanks right after a character that is no white space; no word crosses them.
+
+    Few white-space characters lie beyond ASCII. A blank after a byte that may
+    end one is not marked, which only makes a stretch longer.
+    """
+    marks = data == 0x20
+    marks[1:] &= ~np.isin(data[:-1], _SPACE_BYTES)
+    after = np.flatnonzero(marks[1:] & (data[:-1] >= 0x80)) + 1
+    wide = (data[after - 2] == 0xC2) | np.isin(data[after - 3], [0xE1, 0xE2, 0xE3])
+    marks[after[wide]] = False
+    return marks
+
+
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -190,27 +244,23 @@ def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Col
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, len(texts), 256):
-            ids, first = codec(shared.value).encode(texts[at : at + 256].to_pylist())
-            parts.append(pa.ListArray.from_arrays(pa.array(first), pa.array(ids)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return id_lists(*codec(shared.value).encode(texts))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        texts = codec(shared.value)
-        return pa.array([texts.decode(row.values.to_numpy().tolist() if row.is_valid else ()) for row in ids], pa.string())
+        first = ids.offsets.to_numpy()
+        return codec(shared.value).decode(ids.values.to_numpy()[: first[-1]], first)
 
     return encode, decode
 
 
 def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Encode every document, decode it again, and report both results' digests."""
-    encode, decode = codec_functions(spark, vocabulary or default_vocabulary())
-    ids = table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
-    )
+    """Encode every document, decode its tokens again, and report both results' digests."""
+    shared = spark.sparkContext.broadcast(Path(vocabulary or default_vocabulary()).read_text("utf-8"))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids, first = codec(shared.value).encode(texts)
+        return pa.StructArray.from_arrays([id_lists(ids, first), codec(shared.value).decode(ids, first)], ["ids", "decoded"])
+
+    return id_digests(table(spark, data_dir, "documents").select("doc_id", there_and_back("text").alias("coded")))

@@ -43,7 +43,7 @@ def unescape(text: str) -> str:
 
 
 def _control_ids(texts: BytePairCodec) -> list[int]:
-    return [max(texts.tokens) + 1 + k for k in range(len(CONTROL))]
+    return [len(texts.spelled) + k for k in range(len(CONTROL))]
 
 
 def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
@@ -58,8 +58,8 @@ def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
         known = codec(shared.value)
         start, separator, end = (np.array([i], np.int32) for i in _control_ids(known))
         roles_escaped, escaped = ([escape(t or "") for t in column.to_pylist()] for column in (roles, texts))
-        role_ids, role_first = known.encode(roles_escaped, special=False)
-        text_ids, text_first = known.encode(escaped, special=False)
+        role_ids, role_first = known.encode(pa.array(roles_escaped, pa.string()), special=False)
+        text_ids, text_first = known.encode(pa.array(escaped, pa.string()), special=False)
         rows = []
         for k, (role, text) in enumerate(zip(roles_escaped, escaped)):
             head = np.concatenate([start, role_ids[role_first[k] : role_first[k + 1]], separator])
@@ -83,7 +83,7 @@ def _read_turn(texts: BytePairCodec, ids: list[int], loss: list[bool]) -> tuple[
         raise ValueError("not a formatted turn")
     middle = ids.index(separator)
     learned = [i for i, used in zip(ids, loss) if used]
-    return tuple(unescape(texts.decode(part)) for part in (ids[1:middle], ids[middle + 1 : -1], learned))
+    return tuple(unescape(texts.decode_one(part)) for part in (ids[1:middle], ids[middle + 1 : -1], learned))
 
 
 def conversation_digests(formatted: DataFrame, vocabulary: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Powers are kept for this many bytes; longer texts are hashed in pieces.
+PIECE_BYTES = 1 << 20
 _ODD_BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -25,6 +27,7 @@ def _fold_table(separators: bytes) -> np.ndarray:
     """For every byte its lower-case form, or 0 where it separates words."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 65  # a NUL character may be part of a word; no folded byte is a capital
     table[list(separators)] = 0
     return table
 
@@ -57,10 +60,10 @@ def _byte_values() -> np.ndarray:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers() -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
     def up(base: int) -> np.ndarray:
-        out = np.full(1 << bits, base, np.uint64)
+        out = np.full(PIECE_BYTES, base, np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out)
 
@@ -88,11 +91,9 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.
         at = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED) -> Words:
-    """Cut a block into words and hash each one's lower-cased bytes."""
-    size = len(data)
-    folded = table[data]
-    inside = folded != 0
+def word_places(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word in a block, and each text's first word; ``inside`` marks the words' bytes."""
+    size = len(inside)
     edges = offsets[(offsets > 0) & (offsets < size)]
     begins, ends = inside.copy(), np.zeros(size + 1, bool)
     begins[1:] &= ~inside[:-1]
@@ -100,12 +101,37 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACE
     ends[1:] = inside
     ends[1:size] &= ~inside[1:]
     ends[edges] = inside[edges - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _powers(max(20, size.bit_length()))
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_byte_values()[folded] * up[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED) -> Words:
+    """Cut a block into words and hash each one's lower-cased bytes."""
+    folded = table[data]
+    starts, ends, first = word_places(folded != 0, offsets)
+    up, down = _powers()
+    hashes = np.zeros(len(starts), np.uint64)
+    at = 0
+    while at < len(data):
+        # a word that reaches into the next piece gets its hash from both
+        to = min(at + PIECE_BYTES, len(data))
+        sums = np.zeros(to - at + 1, np.uint64)
+        np.cumsum(_byte_values()[folded[at:to]] * up[: to - at], out=sums[1:])
+        some = slice(np.searchsorted(ends, at, "right"), np.searchsorted(starts, to))
+        begin, end = starts[some], ends[some]
+        inner = np.maximum(begin - at, 0)
+        part = (sums[np.minimum(end, to) - at] - sums[inner]) * down[inner]
+        hashes[some] += part * _power_at(np.maximum(at - begin, 0))
+        at = to
+    return Words(mix(hashes + (ends - starts).astype(np.uint64)), starts, ends, first)
+
+
+def _power_at(exponents: np.ndarray) -> np.ndarray:
+    """The odd base to each exponent; only words that began in an earlier piece have one above 0."""
+    out = np.ones(len(exponents), np.uint64)
+    for k in np.flatnonzero(exponents):
+        out[k] = pow(_ODD_BASE, int(exponents[k]), 1 << 64)
+    return out
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
