@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -32,3 +33,14 @@ def folded(c: Column) -> Column:
 
 def folded_title(c: Column) -> Column:
     return fold_spacing(c)
+
+
+@pandas_udf(StringType())
+def fold_case(values: pd.Series) -> pd.Series:
+    """Full case folding, white space unchanged."""
+    return values.map(lambda v: None if v is None else v.casefold())
+
+
+def folded_words(text: Column) -> Column:
+    """The longest runs of letters, marks and numbers of case-folded text, in order; repeats stay."""
+    return F.regexp_extract_all(fold_case(text), F.lit(r"([\p{L}\p{M}\p{N}]+)"), 1)

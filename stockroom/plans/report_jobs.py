@@ -106,6 +106,29 @@ def discount_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prior_lowest_prices_job(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Discounts beside the lowest price of the time before they began.
+
+    A discount lasts over all feed days on end that list it. ``genuine`` says
+    whether the price is below every price of the ``days`` before its start.
+    """
+    data = CatalogData(spark, data_dir)
+    feed_days = F.array(*[F.lit(d) for d in data.feed_days()]).cast("array<date>")
+    price, listed = F.col("priceInfo.price"), F.col("priceInfo.originalPrice")
+    discounted = F.coalesce((listed > 0) & (price < listed), F.lit(False))
+    prices = data.records().select("feed_day", "key", price.alias("price"), discounted.alias("discounted"))
+    before = Window.partitionBy("key").orderBy(F.unix_date("feed_day")).rangeBetween(-days, -1)
+    prices = prices.withColumn("lowest", F.min(F.when(F.col("price") > 0, F.col("price"))).over(before))
+    in_order = Window.partitionBy("key").orderBy("feed_day")
+    number = F.array_position(feed_days, F.col("feed_day"))
+    # a day goes on with the discount if the feed day before it has it too
+    goes_on = F.lag("discounted").over(in_order) & (F.lag(number).over(in_order) == number - 1)
+    begins = F.when(~F.coalesce(goes_on, F.lit(False)), F.struct(F.col("feed_day").alias("started"), F.col("lowest").alias("prior_lowest")))
+    prices = prices.withColumn("begins", begins).where("discounted")
+    run = prices.withColumn("run", F.last("begins", ignorenulls=True).over(in_order))
+    return run.select("feed_day", "key", "price", "run.*", (F.col("price") < F.col("run.prior_lowest")).alias("genuine"))
+
+
 def refreshed_catalog(spark: SparkSession, data_dir: str, day: str | dt.date) -> DataFrame:
     """The catalog one refresh would publish, without writing it."""
     data = CatalogData(spark, data_dir)

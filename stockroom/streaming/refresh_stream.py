@@ -30,6 +30,7 @@ from stockroom.functions.rules import DEFAULT_CONFIG, MappingConfig
 from stockroom.operators.mapping import annotate_rows
 from stockroom.plans.history_jobs import publish_days
 from stockroom.sources.catalog_store import CatalogStore
+from stockroom.sources.workspace import write_once
 
 
 @dataclass
@@ -62,21 +63,12 @@ class StreamingRefresh:
             return None
         return self.spark.read.schema(schema).parquet(self.staging)
 
-    def _committed(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        return bool(marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
-
-    def _stage(self, df: DataFrame, path: str) -> None:
-        if not self._committed(path):
-            df.write.mode("append").parquet(path)
-
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stage one micro-batch."""
         applied = self._applied_through()
         if applied is not None:
-            self._stage(batch.where(F.col("feed_day") <= F.lit(applied)), f"{self.late_report}/batch={batch_id}")
-        self._stage(batch, f"{self.staging}/batch={batch_id}")
+            write_once(batch.where(F.col("feed_day") <= F.lit(applied)), f"{self.late_report}/batch={batch_id}")
+        write_once(batch, f"{self.staging}/batch={batch_id}")
 
     def apply_days(self, schema, through: dt.date | None = None) -> None:
         """Apply all staged days not applied yet, or those up to ``through``."""
