@@ -65,12 +65,13 @@ def publish_days(
 
     All versions are written by one job into a batch folder, partitioned by
     version, and the reject and malformed-size reports of all the days by
-    one job each. Only then is each version published, oldest first, its
-    marker naming its partition and the reports. Returns the newest catalog.
+    one job each. Only then are all versions published, with one marker: a
+    stop leaves the catalog as it was. Returns the newest catalog.
     """
     if not days:
         return store.read()
-    batch = store.batch_path(uuid.uuid4().hex[:12])
+    name = uuid.uuid4().hex[:12]
+    batch = store.batch_path(name)
     annotated = annotated.where(F.col("feed_day").isin(*[F.lit(d) for d in days]))
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -84,12 +85,8 @@ def publish_days(
         malformed_report(annotated).write.parquet(f"{batch}/malformed_sizes")
     finally:
         annotated.unpersist()
-    for i, day in enumerate(days, start=1):
-        store.publish(
-            f"{batch}/catalog/version={i}",
-            {"feed_day": day.isoformat()},
-            reports={"rejected": f"{batch}/rejected", "malformed_sizes": f"{batch}/malformed_sizes"},
-        )
+    versions = [(f"{batch}/catalog/version={i}", {"feed_day": day.isoformat()}) for i, day in enumerate(days, start=1)]
+    store.publish_batch(name, versions, {"rejected": f"{batch}/rejected", "malformed_sizes": f"{batch}/malformed_sizes"})
     return store.read()
 
 

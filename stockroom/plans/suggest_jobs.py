@@ -5,15 +5,18 @@ specific the evidence is:
 
 1. ``same_product``: the first breadcrumb of the same product key's accepted
    record on the nearest other feed day (the later day on a tie);
-2. ``silhouette+upper`` / ``silhouette``: the most frequent first breadcrumb
-   among accepted records with the same attribute values (trimmed, lower
-   case), used only when the group has at least ``MIN_GROUP_RECORDS`` records
-   and its best breadcrumb is more frequent there than overall;
+2. ``silhouette+upper`` / ``silhouette``: the likeliest first breadcrumb of
+   accepted records with the same attribute values (trimmed, lower case);
 3. ``most_common``: the most frequent first breadcrumb of all accepted
    records.
 
-All evidence tables have one row per key, day or attribute group, so the
-suggestion is a handful of equi-joins.
+A group's shares are smoothed towards those of the broader group, as if it had
+``PRIOR_RECORDS`` more records that are spread like the broader group's. So a
+few records weigh a little, many records decide, and nothing changes abruptly
+with a group's size.
+
+All evidence tables have one row per key, day or attribute group and
+breadcrumb, so the suggestion is a handful of equi-joins.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.rules import cell
 from stockroom.plans.context import CatalogData
 
-MIN_GROUP_RECORDS = 20
+PRIOR_RECORDS = 5
 
 
 def _norm(name: str) -> Column:
@@ -42,31 +45,35 @@ def record_evidence(chosen: DataFrame) -> DataFrame:
     )
 
 
-def _best(evidence: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    per_path = evidence.groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("n"))
-    best = per_path.groupBy(*keys).agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("path"))).alias("b"), F.sum("n").alias("total")
-    )
-    return best.select(
-        *keys,
-        F.col("b.path").alias(f"{prefix}_path"),
-        (-F.col("b.neg") / F.col("total")).alias(f"{prefix}_support"),
-        F.col("total").alias(f"{prefix}_records"),
-    )
+def _shares(evidence: DataFrame, keys: list[str], broader: DataFrame) -> DataFrame:
+    """(keys..., path, share): how likely each group of the keys has a breadcrumb.
+
+    ``broader`` has the shares of the groups of all keys but the last. A
+    breadcrumb that a group lacks can only win as the broader group's best
+    one, so that one is added to every group.
+    """
+    counts = evidence.groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("n"))
+    groups = counts.groupBy(*keys).agg(F.sum("n").alias("records"))
+    tops = _top(broader, keys[:-1])
+    lacking = (groups.join(tops, keys[:-1]) if keys[:-1] else groups.crossJoin(F.broadcast(tops))).select(*keys, "path", F.lit(0).cast("bigint").alias("n"))
+    counts = counts.unionByName(lacking).groupBy(*keys, "path").agg(F.sum("n").alias("n"))
+    prior = broader.withColumnRenamed("share", "prior")
+    share = (F.col("n") + PRIOR_RECORDS * F.col("prior")) / (F.col("records") + PRIOR_RECORDS)
+    return counts.join(groups, keys).join(prior, [*keys[:-1], "path"]).select(*keys, "path", share.alias("share"))
+
+
+def _top(shares: DataFrame, keys: list[str]) -> DataFrame:
+    """The likeliest breadcrumb of each group, the first by name on a tie."""
+    best = F.min(F.struct((-F.col("share")).alias("turned"), "path")).alias("best")
+    return shares.groupBy(*keys).agg(best).where("best is not null").select(*keys, "best.path", (-F.col("best.turned")).alias("share"))
 
 
 def suggest(targets: DataFrame, evidence: DataFrame) -> DataFrame:
     """``targets`` (feed_day, key, sil, upper, ...) with suggested_path, basis and support."""
-    overall = _best(evidence.withColumn("all", F.lit(1)), ["all"], "common")
-    prior = overall.first()
-    if prior is None:
-        return targets.select(
-            "*",
-            F.lit(None).cast("string").alias("suggested_path"),
-            F.lit(None).cast("string").alias("basis"),
-            F.lit(None).cast("double").alias("support"),
-        )
-    common_path, common_share = prior["common_path"], prior["common_support"]
+    records = evidence.count()
+    overall = evidence.groupBy("path").agg((F.count(F.lit(1)) / F.lit(records)).alias("share"))
+    common = _top(overall, []).first()
+    common_path, common_share = common or (None, None)
 
     same = targets.select("feed_day", "key").where(F.col("key").isNotNull()).distinct().alias("t").join(
         evidence.select(F.col("key"), F.col("feed_day").alias("ev_day"), "path"), "key"
@@ -82,34 +89,23 @@ def suggest(targets: DataFrame, evidence: DataFrame) -> DataFrame:
         ).alias("n")
     ).select("feed_day", "key", F.col("n.path").alias("same_path"))
 
-    by_pair = _best(evidence, ["sil", "upper"], "pair")
-    by_sil = _best(evidence, ["sil"], "sil")
-    j = targets.join(nearest, ["feed_day", "key"], "left").join(by_pair, ["sil", "upper"], "left").join(
-        by_sil, "sil", "left"
-    )
+    by_silhouette = _shares(evidence, ["sil"], overall)
+    by_pair = _shares(evidence, ["sil", "upper"], by_silhouette)
+    pairs = _top(by_pair, ["sil", "upper"]).select("sil", "upper", F.struct("path", "share").alias("pair"))
+    silhouettes = _top(by_silhouette, ["sil"]).select("sil", F.struct("path", "share").alias("single"))
+    j = targets.join(nearest, ["feed_day", "key"], "left").join(pairs, ["sil", "upper"], "left").join(silhouettes, "sil", "left")
 
-    def usable(prefix: str) -> Column:
-        return (F.col(f"{prefix}_records") >= MIN_GROUP_RECORDS) & (F.col(f"{prefix}_support") > F.lit(common_share))
+    def result(path: Column, basis: str, share: Column) -> Column:
+        return F.struct(path.alias("suggested_path"), F.lit(basis).alias("basis"), share.cast("double").alias("support"))
 
-    basis = (
-        F.when(F.col("same_path").isNotNull(), F.lit("same_product"))
-        .when(usable("pair"), F.lit("silhouette+upper"))
-        .when(usable("sil"), F.lit("silhouette"))
-        .otherwise(F.lit("most_common"))
-    )
-    path = (
-        F.when(F.col("same_path").isNotNull(), F.col("same_path"))
-        .when(usable("pair"), F.col("pair_path"))
-        .when(usable("sil"), F.col("sil_path"))
-        .otherwise(F.lit(common_path))
-    )
-    support = (
-        F.when(F.col("same_path").isNotNull(), F.lit(None).cast("double"))
-        .when(usable("pair"), F.col("pair_support"))
-        .when(usable("sil"), F.col("sil_support"))
-        .otherwise(F.lit(common_share))
+    chosen = (
+        F.when(F.col("same_path").isNotNull(), result(F.col("same_path"), "same_product", F.lit(None)))
+        .when(F.col("pair").isNotNull(), result(F.col("pair.path"), "silhouette+upper", F.col("pair.share")))
+        .when(F.col("single").isNotNull(), result(F.col("single.path"), "silhouette", F.col("single.share")))
     )
-    return j.select(*targets.columns, path.alias("suggested_path"), basis.alias("basis"), support.alias("support"))
+    if common_path is not None:
+        chosen = chosen.otherwise(result(F.lit(common_path), "most_common", F.lit(common_share)))
+    return j.select(*targets.columns, chosen.alias("chosen")).select(*targets.columns, "chosen.*")
 
 
 def suggest_category_job(spark: SparkSession, data_dir: str) -> DataFrame:

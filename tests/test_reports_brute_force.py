@@ -128,5 +128,23 @@ def test_suggestions_beat_the_most_common_category_on_held_out_rows(spark, sf001
     assert got
     hits = sum(r.truth == r.suggested_path for r in got)
     common = Counter(r.truth for r in got).most_common(1)[0][1]
-    assert hits >= common
+    assert hits > 3 * common
     assert {r.basis for r in got} <= {"same_product", "silhouette+upper", "silhouette", "most_common"}
+
+
+def test_small_groups_lean_on_broader_ones(spark):
+    rows = [("a", "x", "A")] * 9 + [("a", "y", "B")] * 2 + [("b", "x", "C")] * 30
+    evidence = spark.createDataFrame([("2026-03-01", i, *row) for i, row in enumerate(rows)], "feed_day string, key bigint, sil string, upper string, path string")
+    evidence = evidence.withColumn("feed_day", F.to_date("feed_day"))
+    asked = [("a", "x"), ("a", "y"), ("a", "z"), ("c", "x")]
+    targets = spark.createDataFrame([(None, None, *row) for row in asked], "feed_day date, key bigint, sil string, upper string")
+    got = {(r.sil, r.upper): (r.suggested_path, r.basis) for r in suggest(targets, evidence).collect()}
+    # two records of (a, y) do not outweigh what silhouette a has otherwise
+    assert got == {
+        ("a", "x"): ("A", "silhouette+upper"),
+        ("a", "y"): ("A", "silhouette+upper"),
+        ("a", "z"): ("A", "silhouette"),
+        ("c", "x"): ("C", "most_common"),
+    }
+    nothing = suggest(targets, evidence.where("false")).collect()
+    assert [r.suggested_path for r in nothing] == [None] * 4

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.schema import CATALOG_COLUMNS
+from stockroom.plans.context import CatalogData
+from stockroom.plans.feed_jobs import scan_categories_job
+from stockroom.plans.history_jobs import replay_into_store
 from stockroom.sources.catalog_store import CatalogStore
-from stockroom.sources.feeds import read_table, scan_catalog
+from stockroom.sources.feeds import MissingColumnsError, read_table, scan_catalog
 from tests.helpers import spark_rows
 
 
@@ -140,3 +144,38 @@ def test_ragged_csv_fails_unless_permissive(spark, scratch_dir):
         read_product_csv(spark, f"{scratch_dir}/feed.csv").collect()
     row = read_product_csv(spark, f"{scratch_dir}/feed.csv", permissive=True).first()
     assert row.productCode == "7" and row.summary == "short" and row.sizes == ""
+
+
+def test_a_stopped_replay_publishes_no_day(spark, odd, scratch_dir, monkeypatch):
+    data = CatalogData(spark, odd)
+    store = CatalogStore(spark, f"{scratch_dir}/catalog")
+    first, *later = data.feed_days()[:3]
+    replay_into_store(spark, data, store, data.stored, [first])
+    before = store.latest()
+    written = CatalogStore._write_marker
+
+    def stop_at_the_last(self, folder, meta):
+        if folder.startswith("batches/"):
+            raise OSError("stopped")
+        written(self, folder, meta)
+
+    monkeypatch.setattr(CatalogStore, "_write_marker", stop_at_the_last)
+    with pytest.raises(OSError, match="stopped"):
+        replay_into_store(spark, data, store, store.read(), later)
+    assert store.latest() == before
+    monkeypatch.setattr(CatalogStore, "_write_marker", written)
+    replay_into_store(spark, data, store, store.read(), later)
+    assert [v.feed_day for v in store.versions()] == [d.isoformat() for d in (first, *later)]
+
+
+def test_category_scan_of_odd_rows_and_missing_columns(spark, odd, scratch_dir):
+    found = scan_categories_job(spark, odd)
+    raw = spark.read.parquet(f"{odd}/category_nodes.parquet").collect()
+    assert found.columns == ["code", "name", "super_category"]
+    assert Counter(map(tuple, found.collect())) == Counter(tuple(r[c] or "" for c in found.columns) for r in raw)
+    rows = [(7, None, "x"), (7, None, "x")]
+    spark.createDataFrame(rows, "code int, name string, super_category string").write.parquet(f"{scratch_dir}/category_nodes.parquet")
+    assert [tuple(r) for r in scan_categories_job(spark, scratch_dir).collect()] == [("7", "", "x")] * 2
+    spark.createDataFrame([("1", "a")], "code string, name string").write.parquet(f"{scratch_dir}/other/category_nodes.parquet")
+    with pytest.raises(MissingColumnsError, match="super_category"):
+        scan_categories_job(spark, f"{scratch_dir}/other")
