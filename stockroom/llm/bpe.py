@@ -37,7 +37,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _SPACE_BYTES = [*range(0x09, 0x0E), 0x20]
 #: Texts worked on together, and the stretches of text and words that a worker remembers at least.
 BLOCK_BYTES = 4 << 20
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -150,6 +150,7 @@ class BytePairCodec:
         """
         if len(self.remembered) > REMEMBERED:
             self.remembered, self.remembered_before = {}, self.remembered
+            self.stable = {}
         known, before = self.remembered, self.remembered_before
 
         def unknown(texts: Iterable[str]) -> list[str]:

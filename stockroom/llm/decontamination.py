@@ -164,15 +164,17 @@ def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents with all benchmark passages cut out of their texts."""
-    found = find_benchmark_passages(docs, benchmark, into="_found")
-    cut = F.when(F.col("_found.n_hit") > 0, cut_words("text", "_found.spans")).otherwise(F.col("text"))
-    return found.withColumn("text", cut).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))
+    found = find_benchmark_passages(whole, benchmark, "doc.text")
+    cut = F.when(F.col("found.n_hit") > 0, cut_words("doc.text", "found.spans")).otherwise(F.col("doc.text"))
+    return found.select(F.col("doc").withField("text", cut).alias("doc")).select("doc.*")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Only the documents in which no benchmark window occurs."""
-    found = find_benchmark_passages(docs, benchmark, into="_found")
-    return found.where(F.col("_found.n_hit") == 0).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))  # so that no column's name can clash
+    found = find_benchmark_passages(whole, benchmark, "doc.text")
+    return found.where(F.col("found.n_hit") == 0).select("doc.*")
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

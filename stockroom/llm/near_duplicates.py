@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components
@@ -205,14 +205,18 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, threshold: float = 0
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Documents without the near duplicates of others; of each group the smallest doc_id stays.
 
-    Of rows with the same doc_id one stays. Rows without a doc_id all stay.
+    Only texts are compared: rows that repeat a doc_id or lack one are
+    documents like any other. A missing doc_id counts as the greatest.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    single = left.withColumn("_copy", copy).where("_copy = 1").select(docs.columns)
-    return single.unionByName(docs.where("doc_id is null"))
+    # the rows are stored with numbers of their own, as those must not change between steps
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = stored(near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id"), "text-groups")
+    several = groups.groupBy("component_id").agg(F.count("*").alias("size")).where("size > 1").select("component_id")
+    grouped = groups.join(several, "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    kept = grouped.groupBy("component_id").agg(first.alias("first")).select("component_id", "first.row")
+    dropped = grouped.select("row").join(kept.select("row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,13 +112,14 @@ def mask_live_secrets(docs: DataFrame, owner: str, repository: str) -> DataFrame
 
     Documents without candidates pass unchanged and are not shuffled.
     """
-    row = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"))
-    marked = docs.withColumn("_spans", secret_spans(F.col("text")))
-    with_spans = marked.where(F.size("_spans") > 0)
-    found = stored(with_spans.select(row.alias("row"), F.col("_spans").alias("spans"), F.col(owner).alias("owner"), F.col(repository).alias("repository")), "secret-spans")
-    live = judge_spans(found).where("verdict = 'live'").select("row", "span").distinct()
-    live = live.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.end", "span.kind"))).alias("_live"))
-    text = F.col("text")
+    # stored, so that texts are searched once and row numbers stay the same
+    marked = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"), secret_spans(F.col("text")).alias("spans"))
+    marked = stored(marked, "marked-documents")
+    with_spans = marked.where(F.size("spans") > 0)
+    found = with_spans.select("row", "spans", F.col("doc")[owner].alias("owner"), F.col("doc")[repository].alias("repository"))
+    live = judge_spans(found).where("verdict = 'live'")
+    live = live.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.start", "span.end", "span.kind"))).alias("live"))
+    text = F.col("doc.text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def mask(done: Column, span: Column) -> Column:
@@ -126,13 +127,13 @@ def mask_live_secrets(docs: DataFrame, owner: str, repository: str) -> DataFrame
         named = F.when(span["start"] >= done["at"], F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise("")
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], before, named).alias("text"))
 
-    masked = F.aggregate("_live", start, mask, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1, F.char_length(text))))
-    joined = with_spans.withColumn("_row", row).join(live, F.col("_row").eqNullSafe(F.col("row")), "left")
-    changed = joined.withColumn("text", F.when(F.col("_live").isNull(), text).otherwise(masked))
+    masked = F.aggregate("live", start, mask, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1, F.char_length(text))))
+    joined = with_spans.join(live, "row", "left")
+    as_they_are = joined.where("live is null").select("doc.*")
+    hidden = joined.where("live is not null").select(F.col("doc").withField("text", masked).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    without = docs.where(F.size(secret_spans(F.col("text"))) == 0)
-    return without.unionByName(changed.select(docs.columns))
+        hidden = hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return marked.where(F.size("spans") == 0).select("doc.*").unionByName(as_they_are).unionByName(hidden)
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.sources.workspace import run_folder
+from stockroom.sources.workspace import stored
+
+__all__ = ["sample_texts", "stored", "table"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,14 +24,3 @@ def sample_texts(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     chosen = hashed.select(*keys, "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
     texts = hashed.join(F.broadcast(chosen), [*keys, "hash"]).groupBy(*keys, "hash").agg(F.min("text").alias("text"))
     return texts.orderBy(*keys, "hash").select(*keys, "text")
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared checkpoint folder and read them back.
-
-    This cuts the lineage: a later loss of executors does not repeat the work
-    before it, and values that depend on how rows were dealt stay as they are.
-    """
-    folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -37,7 +37,7 @@ from stockroom.llm.tables import stored, table
 
 #: Pairs of ids whose counts are sent to every task; about 50 bytes each.
 COMMON_PAIRS = 500_000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def _agreeing(a_ends: list[int], b_ends: list[int], i: int, j: int) -> int:

@@ -32,6 +32,8 @@ LABELLED_ROWS = 20_000
 TOXIC_SCORE = 0.7
 #: Toxic texts that must have a word, and their least share of its texts, for the lexicon to take it.
 LEXICON_TEXTS, LEXICON_SHARE = 5, 0.6
+#: Learned words at most; the most frequent ones are taken.
+LEXICON_WORDS = 500
 #: Words between an insult and a pronoun that count as near.
 NEAR_WORDS = 5
 
@@ -87,7 +89,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
     words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
     counts = words.where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
     typical = counts.where((F.col("toxic") >= LEXICON_TEXTS) & (F.col("toxic") >= LEXICON_SHARE * F.col("texts")))
-    learned = typical.orderBy(F.desc("toxic"), "word").limit(500).collect()
+    learned = typical.orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS).collect()
     return sorted({*INSULTS, *(r["word"] for r in learned)})
 
 
@@ -102,7 +104,8 @@ def toxicity_scorer(labelled: DataFrame):
     sample = stored(labelled.where(slot < int(1_000_000 * min(1.0, LABELLED_ROWS / max(total, 1)))).select("doc_id", "text", F.col("toxic").cast("double").alias("toxic")), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return lambda docs, text, score: docs.withColumn(score, F.lit(0.0))
-    shared = sample.sparkSession.sparkContext.broadcast(learn_lexicon(sample))
+    for_trees = F.pmod(F.xxhash64("doc_id", F.lit(12)), F.lit(4)) > 0
+    shared = sample.sparkSession.sparkContext.broadcast(learn_lexicon(sample.where(for_trees)))
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
@@ -114,7 +117,6 @@ def toxicity_scorer(labelled: DataFrame):
         scored = model.transform(measured)
         return scored.withColumn("_raw", vector_to_array("_output")[1]).drop("_features", "_output")
 
-    for_trees = F.pmod(F.xxhash64("doc_id", F.lit(12)), F.lit(4)) > 0
     training = sample.where(for_trees).withColumn("_features", array_to_vector(measure("text"))).select("_features", "toxic")
     training = stored(training.coalesce(4), "toxicity-features")
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=5)
@@ -150,5 +152,6 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents whose score stays below TOXIC_SCORE, by a model fitted on all labels."""
-    scored = toxicity_scorer(labelled_documents(docs, labels))(docs, "text", "_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_SCORE).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))  # so that no column's name can clash
+    scored = toxicity_scorer(labelled_documents(docs, labels))(whole, "doc.text", "toxicity")
+    return scored.where(F.col("toxicity") < TOXIC_SCORE).select("doc.*")

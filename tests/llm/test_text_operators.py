@@ -70,7 +70,32 @@ def test_near_duplicates_of_odd_rows(docs):
     assert {r.doc_id: r.n_shingles for r in found}[7] == 1
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9]
+    texts = {r.doc_id: r.text for r in docs.where("score = 'own'").collect()}
+    expected = [(i, texts[i]) for i in (1, 4, 5, 6, 7, 8, 9)] + [(9, prose(10, 50))]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_rows_that_share_or_lack_an_id_are_compared_by_text(spark):
+    rows = [(1, prose(1, 90)), (1, prose(2, 90)), (1, None), (None, prose(3, 90)), (None, prose(3, 90)), (None, None), (2, prose(2, 90)), (3, prose(3, 90))]
+    docs = spark.createDataFrame([(*row, "own", 5) for row in rows], "doc_id bigint, text string, row string, component_id int")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([rows[0], rows[1], rows[2], rows[5], rows[7]], key=str)
+
+
+def test_clashing_columns_and_nul_characters(spark):
+    # a made-up credential
+    rows = [(1, 'password = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"', "s", 1, 2, 3, 4), (2, "a\0b c", "s", 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, row int, _scan_0 int, _features int, found int")
+    items = spark.createDataFrame([("k", "a b c")], "item_id string, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")
+    masked = secrets.mask_live_secrets(docs, "source", "source").orderBy("doc_id").collect()
+    assert [tuple(r) for r in masked] == [(1, '[assign]"', *rows[0][2:]), rows[1]]
+    # a NUL character divides words for the benchmark scan, but not for shingles
+    assert [tuple(r) for r in decontamination.remove_contaminated(docs, items).collect()] == rows[:1]
+    assert toxicity.remove_toxic(docs, labels).columns == docs.columns
+    assert {r.doc_id: r.n_shingles for r in near_duplicates.near_duplicate_groups(docs, 2).collect()}[2] == 1
+    assert decontamination.remove_passages(docs, items).where("doc_id = 2").first().text == ""
 
 
 def test_near_duplicates_link_over_blocks(spark, monkeypatch):
