@@ -46,7 +46,11 @@ def write_once(df: DataFrame, path: str) -> None:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written to the shared folder and read back, so that they are worked out once."""
+    """Write rows to the shared folder and read them back.
+
+    They are worked out once, a later loss of executors does not repeat the
+    work before them, and values that depend on how rows were dealt stay.
+    """
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
