@@ -35,6 +35,11 @@ from stockroom.llm.words import ALPHANUMERIC, Words, run_hashes, split_words, te
 
 #: The sentences by which works usually name their licence.
 NOTICES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -55,6 +60,16 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
     "mit": [
         "Released under the MIT License.",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction.',
@@ -66,9 +81,13 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0",
     ],
 }
+#: Words that tell a family from its neighbours; altered copies of a notice keep them.
+TELLING = {"affero", "lesser"}
 DIMENSIONS = 1 << 14
 #: Corpus documents whose paragraphs serve as examples of other text.
 SAMPLE_DOCUMENTS = 600
+#: Paragraphs of the sample to learn from at most, and those of them whose words are mixed into notices.
+LEARNED_PARAGRAPHS, FILLER_PARAGRAPHS = 3000, 200
 #: Altered copies of each notice to learn from.
 COPIES = 25
 #: Share of other paragraphs that may reach a family's least probability.
@@ -153,7 +172,7 @@ def _vector(paragraph: str) -> Vectors:
 
 
 def _altered(notice: str, others: list[str], chance: random.Random) -> str:
-    words = [w for w in notice.split() if chance.random() > 0.08]
+    words = [w for w in notice.split() if w.lower() in TELLING or chance.random() > 0.08]
     for _ in range(chance.randrange(4)):
         words.insert(chance.choice([0, len(words)]), chance.choice(others))
     return " ".join(words)
@@ -169,8 +188,8 @@ def learn_notices(docs: DataFrame) -> Classifier:
     model = Classifier(["", *NOTICES], np.zeros((DIMENSIONS, len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1), 0.0, notices)
     others = [p for p in others if not any(_shared(_pairs(p), pairs) >= CONFIRMED_SHARE for _, pairs, _ in notices)] or ["text"]
     chance.shuffle(others)
-    known, unseen = others[: len(others) // 2 + 1][:3000], others[len(others) // 2 :]
-    filler = [w for p in known[:200] for w in p.split()]
+    known, unseen = others[: len(others) // 2 + 1][:LEARNED_PARAGRAPHS], others[len(others) // 2 :]
+    filler = [w for p in known[:FILLER_PARAGRAPHS] for w in p.split()]
     rows = [(0.0, _vector(p)) for p in known]
     rows += [(float(k), _vector(_altered(n, filler, chance) if copy else n)) for k, family in enumerate(NOTICES, 1) for n in NOTICES[family] for copy in range(COPIES)]
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.2, maxIter=40, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(2))

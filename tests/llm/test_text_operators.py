@@ -216,6 +216,17 @@ def test_wrapped_licence_notices(spark):
     assert found[-2] == []
 
 
+def test_neighbouring_licence_families_are_told_apart(spark):
+    filler = spark.createDataFrame([(prose(k, 40),) for k in range(50)], "text string")
+    find = licenses.notice_function(spark, licenses.learn_notices(filler))
+    longest = {family: max(licenses.NOTICES[family], key=len) for family in ("agpl", "gpl", "isc", "lgpl", "mit")}
+    longest["gpl"] = longest["gpl"].replace("program", "package")
+    longest["lgpl"] = longest["lgpl"].replace("library", "program").replace(";", ":")
+    asked = [(f"{prose(90, 30)}\n{text}",) for notice in longest.values() for text in (notice, "\n".join(textwrap.wrap(notice, 60)))]
+    found = [{n.family for n in r[0] if n.confirmed} for r in spark.createDataFrame(asked, "text string").coalesce(1).select(find("text")).collect()]
+    assert found == [{family} for family in longest for _ in range(2)]
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     found = language_id.identify_languages(spark, sf001).where("held_out")
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
