@@ -1,13 +1,14 @@
 """An interpolated modified Kneser-Ney n-gram model of a corpus, and text scores from it.
 
 Spark counts words and runs of up to ``order`` words. The model is a set of
-sorted arrays in shards: words by their hash, with their counts and numbers of
-preceding words; longer runs beside the run they continue. A run's key is the
-number of the run before its last word, and that word. The longest runs have
-their counts, shorter ones the number of different words before them, and each
-continued run has the totals that its discounts need. Tasks write the shards to
-the shared checkpoint folder, and scoring tasks map them into memory, so they
-read only the pages they use.
+arrays in shards: words by their hash, with their counts and numbers of
+preceding words; longer runs beside the run that they continue. For each run
+the model knows where its continuations start; they are its possible next words
+in ascending order. The longest runs have their counts, shorter ones the number
+of different words before them. The totals that discounts need are stored for
+runs with many continuations and summed up for the others. Tasks write the
+shards to the shared checkpoint folder, and scoring tasks map them into memory,
+so they read only the pages they use.
 
 Tokens are lower-cased words without white space, and one end after each text.
 Starts before each text give its first words a full context. Null texts count as
@@ -35,6 +36,8 @@ from stockroom.sources.workspace import run_folder
 START, END = np.uint64(1), np.uint64(2)
 #: Bytes of text looked up at once, and runs that a task counts before it sends them on.
 TEXT_BYTES, RUNS_AT_ONCE = 1 << 22, 4_000_000
+#: Runs with more continuations than these have stored totals.
+SUMMED = 4
 
 
 class Model(NamedTuple):
@@ -52,7 +55,7 @@ class Model(NamedTuple):
 
     @property
     def bits(self) -> int:
-        """Bits of a run's key that hold its last word; all of them set mean an unknown one."""
+        """Bits of a run's key that hold its last word."""
         return int(self.bases[0][-1]).bit_length()
 
 
@@ -63,16 +66,17 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def _write(folder: str, name: str, values: np.ndarray) -> None:
     """Write an array under a name of its own first, so that a repeated task leaves a whole file."""
     system, path = _file_system(folder)
-    with tempfile.TemporaryFile() as spool:
-        np.save(spool, values)
-        spool.seek(0)
-        partial = f"{path}/{name}-{np.random.default_rng().integers(1 << 62):x}"
-        with system.open_output_stream(partial) as out:
-            while piece := spool.read(1 << 24):
-                out.write(piece)
+    partial = f"{path}/{name}-{np.random.default_rng().integers(1 << 62):x}"
+    with system.open_output_stream(partial) as out:
+        np.save(out, values)
     system.move(partial, f"{path}/{name}.npy")
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in as few bytes as the largest one needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 @cache
 def _mapped(folder: str, name: str) -> np.ndarray:
     """An array of the model, mapped from the shared folder or, if that is no mounted one, from a copy."""
@@ -90,18 +94,24 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def _look_up(model: Model, name: str, sorted_keys: np.ndarray, cuts: np.ndarray, keys: str = "") -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-    """For each shard that has some of the keys: its number, the keys' slice, their places there and which were found.
+def _look_up(model: Model, hashes: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+    """For each shard that has some of the sorted word hashes: its number, their slice, their places there and which were found."""
+    shards = len(model.bases[0]) - 1
+    cuts = np.searchsorted(_shard(hashes, shards), np.arange(shards + 1))
+    for shard in np.flatnonzero(np.diff(cuts)).tolist():
+        if shard in model.filled["words"]:
+            part = slice(cuts[shard], cuts[shard + 1])
+            known = _mapped(model.folder, f"words-{shard}")
+            places = np.minimum(np.searchsorted(known, hashes[part]), len(known) - 1)
+            yield shard, part, places, known[places] == hashes[part]
 
-    Shards without an array of the name are left out. The keys are in the array ``keys`` if it has another name.
-    """
+
+def _by_shard(numbers: np.ndarray, bases: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that holds some of the numbers, and where these are, in ascending order. Negative numbers are in none."""
+    order = np.argsort(numbers)
+    cuts = np.searchsorted(numbers, bases, sorter=order)
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
-        if shard not in model.filled[name]:
-            continue
-        part = slice(cuts[shard], cuts[shard + 1])
-        known = _mapped(model.folder, f"{keys or name}-{shard}")
-        places = np.minimum(np.searchsorted(known, sorted_keys[part]), len(known) - 1)
-        yield shard, part, places, known[places] == sorted_keys[part]
+        yield shard, order[cuts[shard] : cuts[shard + 1]]
 
 
 def _tokens(texts: pa.Array, starts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,38 +131,67 @@ def _tokens(texts: pa.Array, starts: int) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _ids(model: Model, distinct: np.ndarray) -> np.ndarray:
-    ids, bases = np.full(len(distinct), -1, np.int64), model.bases[0]
-    cuts = np.searchsorted(_shard(distinct, len(bases) - 1), np.arange(len(bases)))
-    for shard, part, places, found in _look_up(model, "words", distinct, cuts):
-        ids[part] = np.where(found, places + bases[shard], -1)
+    ids = np.full(len(distinct), -1, np.int64)
+    for shard, part, places, found in _look_up(model, distinct):
+        ids[part] = np.where(found, places + model.bases[0][shard], -1)
     return ids
 
 
-def _run_keys(model: Model, before: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each token's key of the run that ends before it and its own word, or -1 where there is no such run."""
-    keys = np.full(len(words), -1, np.int64)
-    last = np.where(words < 0, (1 << model.bits) - 1, words)
-    keys[1:] = np.where(before[:-1] < 0, -1, (before[:-1] << model.bits) | last[1:])
-    keys[first[:-1]] = -1
-    return keys
+def _before(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each token the number of the run that ends before it, or -1 where there is none."""
+    before = np.concatenate([[-1], runs[:-1]])
+    before[first[:-1]] = -1
+    return before
+
 
+def _find_runs(model: Model, length: int, before: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
+    """Look up runs by the run before their last word, and that word.
 
-def _run_ids(model: Model, length: int, asked: np.ndarray) -> np.ndarray:
-    """The numbers of runs by their sorted keys, -1 for unknown ones."""
-    ids = np.full(len(asked), -1, np.int64)
-    for shard, part, at, found in _look_up(model, f"runs{length}", asked, np.searchsorted(asked >> model.bits, model.bases[length - 2])):
-        ids[part] = np.where(found, at + model.bases[length - 1][shard], -1)
+    For each shard that has some of them: its number, which runs, their places
+    there or -1, and the runs before with the stretch of their continuations.
+    """
+    bases = model.bases[length - 2]
+    for shard, part in _by_shard(before, bases):
+        if shard not in model.filled[f"runs{length}"]:
+            continue
+        starts, words = (_mapped(model.folder, f"{name}{length}-{shard}") for name in ("starts", "runs"))
+        context, wanted = before[part] - bases[shard], last[part]
+        begin, end = starts[context].astype(np.int64), starts[context + 1].astype(np.int64)
+        low, high = begin.copy(), end.copy()
+        open_ones = np.flatnonzero(low < high)
+        while len(open_ones):  # a binary search within every stretch at once
+            middle = (low[open_ones] + high[open_ones]) >> 1
+            less = words[middle] < wanted[open_ones]
+            low[open_ones[less]] = middle[less] + 1
+            high[open_ones[~less]] = middle[~less]
+            open_ones = open_ones[low[open_ones] < high[open_ones]]
+        found = low < end
+        found[found] = words[low[found]] == wanted[found]
+        yield shard, part, np.where(found, low, -1), (context, begin, end)
+
+
+def _run_ids(model: Model, length: int, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers of runs, -1 for unknown ones."""
+    ids = np.full(len(last), -1, np.int64)
+    for shard, part, places, _ in _find_runs(model, length, before, last):
+        ids[part] = np.where(places < 0, -1, places + model.bases[length - 1][shard])
     return ids
 
 
-def _keys_of_length(model: Model, length: int, distinct: np.ndarray, places: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Keys of all runs of a length in a block, from the stored shorter ones."""
-    before = words = _ids(model, distinct)[places]
-    for shorter in range(2, length):
-        asked, back = np.unique(_run_keys(model, before, words, first), return_inverse=True)
-        before = _run_ids(model, shorter, asked)[back]
-    keys = _run_keys(model, before, words, first)
-    return keys[keys >= 0]
+def _kinds(counts: np.ndarray) -> np.ndarray:
+    """For each count itself, and whether it is 1, 2 or more."""
+    return np.column_stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
+
+
+def _totals(model: Model, length: int, shard: int, context: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The sum of the counts of each run's continuations, and how many of them are 1, 2 and more."""
+    counts, wide = (_mapped(model.folder, f"{name}{length}-{shard}") for name in ("counts", "wide"))
+    totals, many = np.zeros((len(context), 4), np.int64), end - begin > SUMMED
+    totals[many] = _mapped(model.folder, f"totals{length}-{shard}")[np.searchsorted(wide, context[many])]
+    for k in range(SUMMED):
+        some = np.flatnonzero((begin + k < end) & ~many)
+        totals[some] += _kinds(counts[begin[some] + k])
+    return totals
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,8 +201,34 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte place by byte place, as high bytes are mostly alike."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+#: Sorted keys are sent as their differences.
+SENT = "shard bigint, size bigint, keys binary, counts binary"
+
+
+def _to_send(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A row for each shard with its keys and their counts."""
+    rows = [(shard, len(keys), _packed(np.diff(keys, prepend=0)), _packed(counts.astype(np.uint32))) for shard, keys, counts in parts]
+    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["shard", "size", "keys", "counts"])
+
+
+def _received(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys and counts of a shard, from every task that sent some."""
+    sizes = rows["size"].to_pylist()
+    keys = [np.cumsum(_unpacked(data.as_py(), size, np.int64)) for data, size in zip(rows["keys"], sizes)]
+    counts = [_unpacked(data.as_py(), size, np.uint32) for data, size in zip(rows["counts"], sizes)]
+    return np.concatenate(keys), np.concatenate(counts).astype(np.int64)
 
 
 def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -203,7 +268,7 @@ def learn_model(texts: DataFrame, order: int = 3) -> Model:
         hashes, counts = rows["word"].to_numpy().view(np.uint64), rows["count"].to_numpy()
         order = np.argsort(hashes)
         _write(folder, f"words-{key[0].as_py()}", hashes[order])
-        _write(folder, f"counts-{key[0].as_py()}", counts[order])
+        _write(folder, f"counts-{key[0].as_py()}", _narrow(counts[order]))
         return pa.table({"shard": [key[0].as_py()], "words": [len(hashes)], "known": [int((counts > 0).sum())], "tokens": [int(counts.sum())]})
 
     counted = texts.mapInArrow(_count_words, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
@@ -220,84 +285,86 @@ def learn_model(texts: DataFrame, order: int = 3) -> Model:
     return model
 
 
-def _in_shards(keys: np.ndarray, counts: np.ndarray, numbers: np.ndarray, bases: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and their counts, cut by the shards of the numbers."""
-    cuts = np.searchsorted(numbers, bases)
-    held = np.flatnonzero(np.diff(cuts))
-    parts = [[values[cuts[s] : cuts[s + 1]].tobytes() for s in held] for values in (keys, counts.astype(np.uint32))]
-    return pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "keys", "counts"])
+def _in_shards(before: np.ndarray, last: np.ndarray, bases: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Count runs, and send each to the shard of the run before its last word, numbered within that shard."""
+    parts = []
+    for shard, part in _by_shard(before, bases):
+        parts.append((shard, *np.unique(((before[part] - bases[shard]) << bits) | last[part], return_counts=True)))
+    return _to_send(parts)
 
 
-def _write_counts(model: Model, length: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Write the counts of a shard's runs, and for each run that they continue the totals."""
-    bases = model.bases[length - 2]
-    before = (keys >> model.bits) - bases[shard]
-    totals = [np.bincount(before, w, bases[shard + 1] - bases[shard]) for w in (counts, counts == 1, counts == 2, counts > 2)]
-    _write(model.folder, f"counts{length}-{shard}", counts.astype(np.uint32))
-    _write(model.folder, f"totals{length}-{shard}", np.column_stack(totals).astype(np.float32))
+def _write_counts(model: Model, length: int, shard: int, starts: np.ndarray, counts: np.ndarray) -> None:
+    """Write the counts of a shard's runs, and the totals of those beginnings that have many continuations."""
+    wide = np.flatnonzero(np.diff(starts.astype(np.int64)) > SUMMED)
+    sums = np.zeros((len(counts) + 1, 4), np.int64)
+    np.cumsum(_kinds(counts), axis=0, out=sums[1:])
+    _write(model.folder, f"counts{length}-{shard}", _narrow(counts))
+    _write(model.folder, f"wide{length}-{shard}", _narrow(wide))
+    _write(model.folder, f"totals{length}-{shard}", _narrow(sums[starts[wide + 1]] - sums[starts[wide]]))
 
 
 def _add_runs(texts: DataFrame, model: Model, length: int) -> Model:
     """Store the runs of a length, and count for those one word shorter the different words before them."""
     bits, longest = model.bits, length == model.order
     of_words = length == 2  # the runs one word shorter are single words
+    if int(np.diff(model.bases[length - 2]).max()).bit_length() + bits > 63:
+        raise ValueError("too many runs in a shard; set more shuffle partitions")
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-
-        def counted() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return _in_shards(keys, counts, keys >> bits, model.bases[length - 2])
-
         for batch in batches:
-            for block in _tokens(batch["text"], model.order - 1):
-                waiting.append(_keys_of_length(model, length, *block))
-                size += len(waiting[-1])
+            for distinct, places, first in _tokens(batch["text"], model.order - 1):
+                runs = words = _ids(model, distinct)[places]
+                for shorter in range(2, length):
+                    runs = _run_ids(model, shorter, _before(runs, first), words)
+                waiting.append((_before(runs, first), words))
+                size += len(words)
                 if size >= RUNS_AT_ONCE:
-                    yield counted()
+                    yield _in_shards(*map(np.concatenate, zip(*waiting)), model.bases[length - 2], bits)
                     waiting, size = [], 0
         if size:
-            yield counted()
+            yield _in_shards(*map(np.concatenate, zip(*waiting)), model.bases[length - 2], bits)
 
     def write_runs(key: tuple, rows: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        keys, counts = _summed(_joined(rows["keys"], np.int64), _joined(rows["counts"], np.uint32))
-        _write(model.folder, f"runs{length}-{shard}", keys)
+        shard, bases = key[0].as_py(), model.bases[length - 2]
+        keys, counts = _summed(*_received(rows))
+        context, last = keys >> bits, keys & ((1 << bits) - 1)
+        starts = np.searchsorted(context, np.arange(bases[shard + 1] - bases[shard] + 1))
+        _write(model.folder, f"starts{length}-{shard}", _narrow(starts))
+        _write(model.folder, f"runs{length}-{shard}", _narrow(last))
         if longest:
-            _write_counts(model, length, shard, keys, counts)
+            _write_counts(model, length, shard, starts, counts)
+        predicted = last != _ids(model, np.array([START]))[0]
         # the same runs without their first word
-        endings = last = keys & ((1 << bits) - 1)
-        if not of_words:
-            shorter = _mapped(model.folder, f"{'runs' if length == 3 else 'endings'}{length - 1}-{shard}")
-            before = shorter[(keys >> bits) - model.bases[length - 2][shard]]
-            endings = ((before & ((1 << bits) - 1) if length == 3 else before) << bits) | last
+        if of_words:
+            sent = _in_shards(last[predicted], np.zeros(predicted.sum(), np.int64), model.bases[0], bits)
+        else:
+            before = _mapped(model.folder, f"{'runs' if length == 3 else 'endings'}{length - 1}-{shard}")[context].astype(np.int64)
             if not longest:
-                asked, back = np.unique(endings, return_inverse=True)
-                _write(model.folder, f"endings{length}-{shard}", _run_ids(model, length - 1, asked)[back])
-        predicted = last != _ids(model, np.array([START]))[0]
-        endings, preceding = np.unique(endings[predicted], return_counts=True)
-        sent = _in_shards(endings, preceding, endings if of_words else endings >> bits, model.bases[max(length - 3, 0)])
-        about = np.array([shard, len(keys), *_how_often(counts, 4)], np.int64).tobytes()
-        return pa.Table.from_batches([sent, pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([b""], pa.binary()), pa.array([about], pa.binary())], ["shard", "keys", "counts"])])
+                _write(model.folder, f"endings{length}-{shard}", _run_ids(model, length - 1, before, last))
+            sent = _in_shards(before[predicted], last[predicted], model.bases[length - 3], bits)
+        about = np.array([shard, len(keys), *_how_often(counts, 4)], np.int64)
+        return pa.Table.from_batches([sent, _to_send([(-1, about, np.zeros(len(about)))])])
 
     def write_preceding(key: tuple, rows: pa.Table) -> pa.Table:
         shard = key[0].as_py()
+        endings, counts = _received(rows)
         if shard < 0:
-            return pa.table({"shard": [shard], "pairs": [0], "values": [_joined(rows["counts"], np.int64).tolist()]})
-        endings, counts = _summed(_joined(rows["keys"], np.int64), _joined(rows["counts"], np.uint32).astype(np.int64))
+            return pa.table({"shard": [shard], "pairs": [0], "values": [endings.tolist()]})
+        endings, counts = _summed(endings, counts)
         if of_words:
             preceding = np.zeros(model.bases[0][shard + 1] - model.bases[0][shard], np.int64)
-            preceding[endings - model.bases[0][shard]] = counts
-            _write(model.folder, f"preceding-{shard}", preceding)
+            preceding[endings >> bits] = counts
+            _write(model.folder, f"preceding-{shard}", _narrow(preceding))
         else:
-            known = _mapped(model.folder, f"runs{length - 1}-{shard}")
+            starts, last = (_mapped(model.folder, f"{name}{length - 1}-{shard}") for name in ("starts", "runs"))
+            known = (np.repeat(np.arange(len(starts) - 1), np.diff(starts.astype(np.int64))) << bits) | last.astype(np.int64)
             preceding = np.zeros(len(known), np.int64)
             preceding[np.searchsorted(known, endings)] = counts
-            _write_counts(model, length - 1, shard, known, preceding)
+            _write_counts(model, length - 1, shard, starts, preceding)
         return pa.table({"shard": [shard], "pairs": [int(preceding.sum())], "values": [_how_often(preceding, 4).tolist()]})
 
-    sent = "shard bigint, keys binary, counts binary"
-    runs = texts.mapInArrow(count_runs, sent).groupBy("shard").applyInArrow(write_runs, sent)
+    runs = texts.mapInArrow(count_runs, SENT).groupBy("shard").applyInArrow(write_runs, SENT)
     results = runs.groupBy("shard").applyInArrow(write_preceding, "shard bigint, pairs bigint, values array<bigint>").collect()
     about = np.array([v for r in results if r["shard"] < 0 for v in r["values"]], np.int64).reshape(-1, 6)
     shorter = [r for r in results if r["shard"] >= 0]
@@ -319,30 +386,27 @@ def _add_runs(texts: DataFrame, model: Model, length: int) -> Model:
 
 def _score(model: Model, distinct: np.ndarray, places: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each text of a block its known tokens, base score and score."""
-    bases = model.bases[0]
     counts, ids = np.zeros(len(distinct)), np.full(len(distinct), -1, np.int64)
     chance = np.full(len(distinct), model.left_over / (model.known + 1))
-    cuts = np.searchsorted(_shard(distinct, len(bases) - 1), np.arange(len(bases)))
-    for shard, part, at, found in _look_up(model, "words", distinct, cuts):
-        ids[part] = np.where(found, at + bases[shard], -1)
+    for shard, part, at, found in _look_up(model, distinct):
+        ids[part] = np.where(found, at + model.bases[0][shard], -1)
         counts[part] = np.where(found, _mapped(model.folder, f"counts-{shard}")[at], 0)
         if shard in model.filled["preceding"]:
-            preceding = np.where(found, _mapped(model.folder, f"preceding-{shard}")[at], 0)
+            preceding = np.where(found, _mapped(model.folder, f"preceding-{shard}")[at], 0).astype(np.int64)
             chance[part] += np.maximum(preceding - model.discounts[1][np.minimum(preceding, 3)], 0) / model.pairs
-    before = words = ids[places]
+    runs = words = ids[places]
     result = chance[places]
     for length in range(2, model.order + 1):
-        asked, back = np.unique(_run_keys(model, before, words, first), return_inverse=True)
-        seen, totals = np.zeros(len(asked), np.int64), np.zeros((len(asked), 4))
-        for shard, part, at, found in _look_up(model, f"counts{length}", asked, np.searchsorted(asked >> model.bits, model.bases[length - 2]), f"runs{length}"):
-            seen[part] = np.where(found, _mapped(model.folder, f"counts{length}-{shard}")[at], 0)
-            totals[part] = _mapped(model.folder, f"totals{length}-{shard}")[(asked[part] >> model.bits) - model.bases[length - 2][shard]]
-        discounts, total = model.discounts[length], np.maximum(totals[:, 0], 1)
-        own = (seen - discounts[np.minimum(seen, 3)]).clip(0) / total
-        rest = np.where(totals[:, 0] > 0, totals[:, 1:] @ discounts[1:] / total, 1)
-        result = own[back] + rest[back] * result
-        if length < model.order:
-            before = _run_ids(model, length, asked)[back]
+        discounts, before = model.discounts[length], _before(runs, first)
+        runs = np.full(len(words), -1, np.int64)
+        for shard, part, at, beginnings in _find_runs(model, length, before, words):
+            runs[part] = np.where(at < 0, -1, at + model.bases[length - 1][shard])
+            if shard in model.filled[f"counts{length}"]:
+                seen = np.where(at < 0, 0, _mapped(model.folder, f"counts{length}-{shard}")[at]).astype(np.int64)
+                totals = _totals(model, length, shard, *beginnings)
+                total = np.maximum(totals[:, 0], 1)
+                rest = np.where(totals[:, 0] > 0, totals[:, 1:] @ discounts[1:] / total, 1)
+                result[part] = (seen - discounts[np.minimum(seen, 3)]).clip(0) / total + rest * result[part]
     predicted = np.flatnonzero(distinct[places] != START)
     owner = np.searchsorted(first, predicted, "right") - 1
     word = places[predicted]
