@@ -82,12 +82,12 @@ def _mapped(folder: str, name: str) -> np.ndarray:
     """An array of the model, mapped from the shared folder or, if that is no mounted one, from a copy."""
     system, path = _file_system(f"{folder}")
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(f"{path}/{name}.npy", mmap_mode="r")
+        return np.load(f"{path}/{name}.npy", mmap_mode="r").view(np.ndarray)
     with tempfile.NamedTemporaryFile() as copy, system.open_input_stream(f"{path}/{name}.npy") as source:
         while piece := source.read(1 << 24):
             copy.write(piece)
         copy.flush()
-        return np.load(copy.name, mmap_mode="r")
+        return np.load(copy.name, mmap_mode="r").view(np.ndarray)
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -107,11 +107,17 @@ def _look_up(model: Model, hashes: np.ndarray) -> Iterator[tuple[int, slice, np.
 
 
 def _by_shard(numbers: np.ndarray, bases: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that holds some of the numbers, and where these are, in ascending order. Negative numbers are in none."""
-    order = np.argsort(numbers)
-    cuts = np.searchsorted(numbers, bases, sorter=order)
+    """Each shard that holds some of the numbers, and where these are. Negative numbers are in none."""
+    # the few different shard numbers sort much faster than the numbers themselves
+    shards = np.searchsorted(bases, numbers, "right").astype(np.min_scalar_type(len(bases)))
+    order = np.argsort(shards, kind="stable")
+    cuts = np.searchsorted(shards[order], np.arange(1, len(bases) + 1))
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
-        yield shard, order[cuts[shard] : cuts[shard + 1]]
+        part = order[cuts[shard] : cuts[shard + 1]]
+        # ascending numbers read a shard's arrays from front to back; the low bits carry the places along
+        bits = len(part).bit_length()
+        sorted_places = np.sort(((numbers[part] - bases[shard]) << bits) | np.arange(len(part)))
+        yield shard, part[sorted_places & ((1 << bits) - 1)]
 
 
 def _tokens(texts: pa.Array, starts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -126,8 +132,13 @@ def _tokens(texts: pa.Array, starts: int) -> Iterator[tuple[np.ndarray, np.ndarr
         texts_of = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         hashes[np.arange(len(words.hashes)) + (starts + 1) * texts_of + starts] = words.hashes
         hashes[first[1:] - 1] = END
-        distinct, places = np.unique(hashes, return_inverse=True)
-        yield distinct, places, first
+        # dictionary encoding hashes the tokens, so only distinct ones are sorted
+        coded = pa.array(hashes).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        order = np.argsort(distinct)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        yield distinct[order], rank[coded.indices.to_numpy()], first
 
 
 def _ids(model: Model, distinct: np.ndarray) -> np.ndarray:
@@ -157,15 +168,17 @@ def _find_runs(model: Model, length: int, before: np.ndarray, last: np.ndarray)
         starts, words = (_mapped(model.folder, f"{name}{length}-{shard}") for name in ("starts", "runs"))
         context, wanted = before[part] - bases[shard], last[part]
         begin, end = starts[context].astype(np.int64), starts[context + 1].astype(np.int64)
-        low, high = begin.copy(), end.copy()
-        open_ones = np.flatnonzero(low < high)
-        while len(open_ones):  # a binary search within every stretch at once
-            middle = (low[open_ones] + high[open_ones]) >> 1
-            less = words[middle] < wanted[open_ones]
-            low[open_ones[less]] = middle[less] + 1
-            high[open_ones[~less]] = middle[~less]
-            open_ones = open_ones[low[open_ones] < high[open_ones]]
-        found = low < end
+        low, open_ones = begin.copy(), np.flatnonzero(end - begin > 1)
+        at, beyond, asked = begin[open_ones], end[open_ones], wanted[open_ones]
+        while len(open_ones):  # a binary search within every stretch at once, for the last word up to the one asked
+            middle = (at + beyond) >> 1
+            after = words[middle] > asked
+            at, beyond = np.where(after, at, middle), np.where(after, middle, beyond)
+            low[open_ones] = at
+            more = beyond - at > 1
+            if not more.all():
+                open_ones, at, beyond, asked = open_ones[more], at[more], beyond[more], asked[more]
+        found = begin < end
         found[found] = words[low[found]] == wanted[found]
         yield shard, part, np.where(found, low, -1), (context, begin, end)
 
@@ -183,15 +196,20 @@ def _kinds(counts: np.ndarray) -> np.ndarray:
     return np.column_stack([counts, counts == 1, counts == 2, counts > 2]).astype(np.int64)
 
 
-def _totals(model: Model, length: int, shard: int, context: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The sum of the counts of each run's continuations, and how many of them are 1, 2 and more."""
+def _totals(model: Model, length: int, shard: int, context: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run the sum of its continuations' counts, and what discounts take from them."""
     counts, wide = (_mapped(model.folder, f"{name}{length}-{shard}") for name in ("counts", "wide"))
-    totals, many = np.zeros((len(context), 4), np.int64), end - begin > SUMMED
-    totals[many] = _mapped(model.folder, f"totals{length}-{shard}")[np.searchsorted(wide, context[many])]
+    discounts = model.discounts[length]
+    total, taken, many = np.zeros(len(context)), np.zeros(len(context)), end - begin > SUMMED
+    stored = _mapped(model.folder, f"totals{length}-{shard}")[np.searchsorted(wide, context[many].astype(wide.dtype))]
+    total[many], taken[many] = stored[:, 0], stored[:, 1:] @ discounts[1:]
+    some = np.flatnonzero(~many)
     for k in range(SUMMED):
-        some = np.flatnonzero((begin + k < end) & ~many)
-        totals[some] += _kinds(counts[begin[some] + k])
-    return totals
+        some = some[begin[some] + k < end[some]]
+        own = counts[begin[some] + k]
+        total[some] += own
+        taken[some] += discounts[np.minimum(own, 3)]
+    return total, taken
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -403,10 +421,9 @@ def _score(model: Model, distinct: np.ndarray, places: np.ndarray, first: np.nda
             runs[part] = np.where(at < 0, -1, at + model.bases[length - 1][shard])
             if shard in model.filled[f"counts{length}"]:
                 seen = np.where(at < 0, 0, _mapped(model.folder, f"counts{length}-{shard}")[at]).astype(np.int64)
-                totals = _totals(model, length, shard, *beginnings)
-                total = np.maximum(totals[:, 0], 1)
-                rest = np.where(totals[:, 0] > 0, totals[:, 1:] @ discounts[1:] / total, 1)
-                result[part] = (seen - discounts[np.minimum(seen, 3)]).clip(0) / total + rest * result[part]
+                total, taken = _totals(model, length, shard, *beginnings)
+                own = (seen - discounts[np.minimum(seen, 3)]).clip(0) + taken * result[part]
+                result[part] = np.where(total > 0, own / np.maximum(total, 1), result[part])
     predicted = np.flatnonzero(distinct[places] != START)
     owner = np.searchsorted(first, predicted, "right") - 1
     word = places[predicted]
