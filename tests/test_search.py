@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from stockroom.operators.set_similarity import similar_members
+from stockroom.operators.set_similarity import meetings, similar_members
 from stockroom.plans import feed_jobs, report_jobs, search_jobs, stream_jobs
 from stockroom.plans.context import CatalogData
 from stockroom.sources.search_index import SearchIndex
@@ -84,6 +85,23 @@ def test_similar_sets_of_all_sizes(spark, threshold):
     assert Counter(map(tuple, found.collect())) == Counter(plain_pairs({i: set(w) for i, w in rows}, threshold))
 
 
+def test_titles_of_few_different_words_are_not_all_compared(spark):
+    titles = [[f"{place}{word}" for place, word in enumerate(words)] for words in itertools.product("abcd", repeat=6)]
+    sets = spark.createDataFrame(list(enumerate(titles)), "id bigint, words array<string>")
+    similar = len(titles) * 6 * 3 // 2  # those that differ in one word of six
+    assert similar_members(sets.withColumnRenamed("id", "key"), 0.7).count() == similar
+    assert meetings(sets, 0.7).count() <= 2 * similar
+
+
+def test_similar_long_titles(spark):
+    draw = random.Random(5)
+    long = [[f"w{n}" for n in draw.sample(range(60), draw.randint(9, 50))] for _ in range(40)]
+    near = [words[draw.randint(0, 4) :] + draw.sample(["x", "y", "z"], draw.randint(0, 3)) for words in long for _ in range(4)]
+    rows = dict(enumerate(long + near))
+    found = similar_members(spark.createDataFrame(list(rows.items()), "key bigint, words array<string>"), 0.7)
+    assert Counter(map(tuple, found.collect())) == Counter(plain_pairs({i: set(w) for i, w in rows.items()}, 0.7))
+
+
 def plain_stock(rows: list, silent_after: dt.timedelta) -> dict[int, tuple]:
     usable = defaultdict(list)
     for r in rows:
