@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.rules import DEFAULT_CONFIG, MappingConfig
 from stockroom.operators.mapping import annotate_rows
-from stockroom.operators.merge import dedupe_stored, keyed_choices, new_records, stored_passthrough, version_states
+from stockroom.operators.merge import daily_choices, dedupe_stored, keyed_choices, new_records, stored_passthrough, version_states
 from stockroom.plans.context import DEFAULT_DAY, CatalogData, as_date
 from stockroom.plans.refresh_jobs import malformed_report, rejected_report
 from stockroom.plans.report_jobs import refreshed_catalog
@@ -41,7 +41,8 @@ def annotated_states(
     """Per (version, key) states of applying the annotated rows of ``days`` in order to ``stored``."""
     if base_day is None:
         base_day = days[0] - dt.timedelta(days=1) if days else EMPTY_BASE_DAY
-    day_new = new_records(keyed_choices(annotated, ["feed_day"], config), ["feed_day"], config)
+    choices = daily_choices(annotated, days, config) if days else keyed_choices(annotated, ["feed_day"], config)
+    day_new = new_records(choices, ["feed_day"], config)
     return version_states(day_new, dedupe_stored(stored), days, base_day)
 
 

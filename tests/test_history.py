@@ -8,11 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators.merge import dedupe_stored, merged_catalog, stored_passthrough
+from stockroom.operators.merge import DAYS_ABREAST, daily_choices, dedupe_stored, keyed_choices, merged_catalog, stored_passthrough
 from stockroom.plans import history_jobs
 from stockroom.plans.context import CatalogData
 from stockroom.plans.refresh_jobs import merge_snapshot
 from stockroom.plans.report_jobs import approx_distinct_products_job, approx_price_quantiles_job
+from stockroom.sources.workspace import stored
 from tests.helpers import normalize
 
 
@@ -137,3 +138,28 @@ def test_approximate_quantiles_within_one_percent_of_rank(spark, sf001):
         for q, got in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [k + 1 for k, p in enumerate(prices) if p == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)
+
+
+@pytest.fixture(scope="module")
+def many_days(spark, sf001):
+    """Annotated feed rows of twelve days: six, and the same again a week later with other products missing."""
+    annotated = CatalogData(spark, sf001).annotated()
+    later = annotated.where("key % 3 > 0").withColumn("feed_day", F.date_add("feed_day", 7))
+    return stored(annotated.unionByName(later), "annotated")
+
+
+def test_choices_of_many_days_equal_those_of_each_day(spark, many_days):
+    days = [r[0] for r in many_days.select("feed_day").distinct().orderBy("feed_day").collect()]
+    assert len(days) > DAYS_ABREAST
+    expected = keyed_choices(many_days, ["feed_day"]).drop("rows")
+    for some in (days, days[3:8], days[:1]):
+        found, of_days = daily_choices(many_days, some), expected.where(F.col("feed_day").isin(some))
+        assert found.count() == of_days.count() > 0
+        assert found.exceptAll(of_days).isEmpty()
+
+
+def test_replay_shuffles_feed_rows_and_stored_records_once(spark, sf001, many_days):
+    days = [r[0] for r in many_days.select("feed_day").distinct().orderBy("feed_day").limit(6).collect()]
+    states = history_jobs.annotated_states(many_days, CatalogData(spark, sf001).stored, days)
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(key") == plan.count("Exchange ") == 2
