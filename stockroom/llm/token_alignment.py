@@ -1,11 +1,10 @@
 """Which tokens of two tokenizers cover the same characters.
 
-Both token sequences of a text are seen as ends of byte ranges. Where ranges
-agree one to one, the end of token i equals that of token i + shift for a long
-stretch. Such a stretch is jumped over by comparing slices of both end arrays
-that double in length, then halve down to the first difference. From there the
-two sides step token by token until their ends meet again; that gives one
-irregular group and the shift of the next stretch.
+Both token sequences of a text are seen as ends of byte ranges, and the ends of
+both sides are merged into one ascending sequence. The bytes between two
+neighbouring ends lie in exactly one token of each side, and two tokens that
+overlap do so between exactly one such pair of ends. So each merged end stands
+for one overlap. Where both sides have the same end, a group of tokens closes.
 
 Every pair of tokens whose ranges overlap is a link. How often two token ids
 are linked is counted over all texts, and each text is told how common its
@@ -37,61 +36,19 @@ from stockroom.llm.tables import stored, table
 
 #: Pairs of ids whose counts are sent to every task; about 50 bytes each.
 COMMON_PAIRS = 500_000
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 
-def _agreeing(a_ends: list[int], b_ends: list[int], i: int, j: int) -> int:
-    """How many ends agree one to one from place i of one list and place j of the other."""
-    step, agreed = 1, 0
-    while a_ends[i + agreed : i + agreed + step] == b_ends[j + agreed : j + agreed + step]:
-        agreed += step
-        step *= 2
-        if i + agreed >= len(a_ends):
-            return len(a_ends) - i
-    while step > 1:
-        step //= 2
-        if a_ends[i + agreed : i + agreed + step] == b_ends[j + agreed : j + agreed + step]:
-            agreed += step
-    return agreed
-
-
-def overlaps(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of all pairs of tokens whose ranges overlap, in text order.
 
-    Both lists ascend strictly and have the same last end.
+    Both arrays ascend strictly and have the same last end.
     """
-    at_a: list[int] = []
-    at_b: list[int] = []
-    stretches: list[tuple[int, int]] = []  # links that stand for a whole stretch, and its length
-    note_a, note_b = at_a.append, at_b.append
-    i = j = 0
-    while i < len(a_ends):
-        agreed = _agreeing(a_ends, b_ends, i, j)
-        if agreed:
-            stretches.append((len(at_a), agreed))
-            note_a(i)
-            note_b(j)
-            i, j = i + agreed, j + agreed
-            if i == len(a_ends):
-                break
-        a, b = a_ends[i], b_ends[j]
-        note_a(i)
-        note_b(j)
-        while a != b:  # an irregular group: go on with the token that ends first
-            if a < b:
-                i += 1
-                a = a_ends[i]
-            else:
-                j += 1
-                b = b_ends[j]
-            note_a(i)
-            note_b(j)
-        i, j = i + 1, j + 1
-    counts = np.ones(len(at_a), np.int64)
-    places, lengths = np.array(stretches, np.int64).reshape(-1, 2).T
-    counts[places] = lengths
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(np.array(at_a, np.int64), counts) + within, np.repeat(np.array(at_b, np.int64), counts) + within
+    ends_a, ends_b = (np.zeros(max(a_ends[-1:], default=0) + 1, bool) for _ in range(2))  # by byte
+    ends_a[a_ends] = ends_b[b_ends] = True
+    merged = np.flatnonzero(ends_a | ends_b)
+    of_a, of_b = ends_a[merged], ends_b[merged]
+    return np.cumsum(of_a) - of_a, np.cumsum(of_b) - of_b
 
 
 def _only(ids: np.ndarray, first: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +81,7 @@ class Aligner:
         b_ids, b_first = _only(b_ids, b_first, wanted)
         a_ends, b_ends = np.cumsum(self.sizes[0][a_ids]), np.cumsum(self.sizes[1][b_ids])
         # texts end together on both sides, so all of them are aligned as one
-        at_a, at_b = overlaps(a_ends.tolist(), b_ends.tolist())
+        at_a, at_b = overlaps(a_ends, b_ends)
         closes = a_ends[at_a] == b_ends[at_b]
         group_a, group_b = at_a[closes], at_b[closes]
         link_first = np.searchsorted(at_a, a_first)

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -89,6 +90,15 @@ def plain_alignment(text: str | None, libraries) -> tuple[list[int], list[int],
     return a, b, groups, links
 
 
+def test_overlaps_of_many_ranges():
+    draw = np.random.default_rng(3)
+    for share in (0.02, 0.5, 0.98):
+        a_ends, b_ends = (np.append(np.flatnonzero(draw.random(400) < share) + 1, 401) for _ in range(2))
+        a_begins, b_begins = np.append(0, a_ends[:-1]), np.append(0, b_ends[:-1])
+        meet = np.minimum(a_ends[:, None], b_ends) > np.maximum(a_begins[:, None], b_begins)
+        assert np.array_equal(token_alignment.overlaps(a_ends, b_ends), np.nonzero(meet))
+
+
 def test_alignment_equals_a_comparison_of_all_ranges(spark, odd_docs, libraries):
     docs = odd_docs.where("text is null or length(text) < 6000")
     expected = [plain_alignment(row.text, libraries) for row in docs.collect()]
